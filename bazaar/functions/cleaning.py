@@ -118,3 +118,9 @@ def month_of(c: Column | str) -> Column:
     """First day of the month of a timestamp or date."""
     col = F.col(c) if isinstance(c, str) else c
     return F.trunc(col.cast("date"), "month")
+
+
+def epoch_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a zoneless timestamp (no zone applied)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)

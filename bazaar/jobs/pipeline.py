@@ -1,6 +1,6 @@
 """Jobs that write the lake. Each runs in a fresh lake folder under the shared
 work folder (`spark.checkpoint.dir`), reads the raw tables of `tables_dir`,
-performs its writes and returns what the contract of the job reports."""
+performs its writes and returns what the job reports."""
 
 from __future__ import annotations
 

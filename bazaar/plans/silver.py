@@ -144,10 +144,14 @@ def silver_orders(lines: DataFrame, ds=None) -> DataFrame:
     """Clean order items, one row per order_item_key.
 
     The key hashes every field the clean row is derived from, so rows sharing a
-    key are identical and de-duplication is a plain grouped aggregate.
+    key are identical and de-duplication is a `distinct`. Rows are
+    hash-partitioned by order_id first: that distribution satisfies the
+    distinct (order_id is one of its columns) and every later per-order
+    aggregate (order totals, distinct orders per group), so those need no
+    shuffle of their own. Orders are small groups, so this never skews.
     """
     rows = lines if ds is None else lines_of_day(lines, ds)
-    return keyed_items(rows).dropDuplicates(["order_item_key"]).select(*ORDER_COLUMNS)
+    return keyed_items(rows).select(*ORDER_COLUMNS).repartition("order_id").distinct()
 
 
 def rejected_order_lines(lines: DataFrame) -> DataFrame:

@@ -54,9 +54,11 @@ def explode_rates(parsed: DataFrame, *keep) -> DataFrame:
 
 
 def newest_payload(payloads: DataFrame) -> DataFrame:
-    """The response with the greatest fetched_at (ties: greatest payload text); a
-    distributed top-1."""
-    return payloads.orderBy(F.col("fetched_at").desc(), F.col("payload").desc()).limit(1)
+    """The response with the greatest fetched_at (ties: greatest payload text), as
+    a single global max aggregate."""
+    newest = F.max(F.struct("fetched_at", "payload", *[c for c in payloads.columns
+                                                       if c not in ("fetched_at", "payload")]))
+    return payloads.agg(newest.alias("_n")).select("_n.*").where(F.col("fetched_at").isNotNull())
 
 
 def fx_rates(payloads: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bazaar.plans import gold, history, silver
 from bazaar.sources import rates as rates_src
+from bazaar.session import spread_small_input
 from bazaar.sources.tables import read_table
 
 
@@ -28,11 +29,11 @@ class RetailTables:
     # raw tables
     @cached_property
     def order_lines(self) -> DataFrame:
-        return self.raw("order_lines")
+        return spread_small_input(self.raw("order_lines"), "order_id")
 
     @cached_property
     def order_exports(self) -> DataFrame:
-        return self.raw("order_exports")
+        return spread_small_input(self.raw("order_exports"), "export_file")
 
     @cached_property
     def customer_extracts(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.jobs.context import RetailTables
-from bazaar.plans import gold, silver
+from bazaar.plans import checks, gold, history, silver
 from bazaar.plans.pipeline import (
     DEFAULT_SPECS, RATES_TABLE, RAW_ORDER_COLUMNS, DailyLoad, LandingSpec, export_rows_of_day, land_extract,
     local_now, stamped, with_order_date,
@@ -189,3 +189,62 @@ def backfill_range(spark: SparkSession, tables_dir: str, start=None, end=None) -
     load = _load(spark, tables_dir, "backfill")
     load.adopt_existing(history_before=start)
     return load.run(start, end).select(*gold.FACT_COLUMNS)
+
+
+def _history_step(spark, tables_dir, ds, label, name, by_day_attr, replay, step):
+    """Store the history of the extract days before ds, then apply day ds's
+    snapshot step to it and store the result as version ds."""
+    t = RetailTables(spark, tables_dir)
+    ds = str(ds or t.last_extract_date)
+    lake = Lake(spark, new_work_dir(spark, label))
+    by_day = getattr(t, by_day_attr)
+    earlier = by_day.where(F.col("extract_date") < F.lit(ds).cast("date"))
+    if not earlier.isEmpty():
+        prev = sorted(str(r[0]) for r in earlier.select("extract_date").distinct().collect())[-1]
+        lake.write_history(name, prev, replay(earlier))
+    stored = lake.read_history(name, before=ds)
+    current = by_day.where(F.col("extract_date") == F.lit(ds).cast("date")).drop("extract_date")
+    lake.write_history(name, ds, step(stored, current, f"{ds} 00:00:00"))
+    return lake.read_history(name)
+
+
+def snapshot_customers_step(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Apply day ds's clean customers to the stored customer history and store the
+    new history in its place (as the version of day ds)."""
+    return _history_step(spark, tables_dir, ds, "snap-customers", "snap_customers", "silver_customers_by_day",
+                         history.customer_history, history.snapshot_customers)
+
+
+def snapshot_products_step(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    return _history_step(spark, tables_dir, ds, "snap-products", "snap_products", "silver_products_by_day",
+                         history.product_history, history.snapshot_products)
+
+
+def dim_customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the customer dimension table from the full customer history."""
+    lake = Lake(spark, new_work_dir(spark, "dim-customer"))
+    lake.replace("dim_customer", RetailTables(spark, tables_dir).dim_customer)
+    return lake.read("dim_customer")
+
+
+def dim_product_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake = Lake(spark, new_work_dir(spark, "dim-product"))
+    lake.replace("dim_product", RetailTables(spark, tables_dir).dim_product)
+    return lake.read("dim_product")
+
+
+def data_checks_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the six fact checks and write the report; the fact stays published
+    whatever the outcome."""
+    t = RetailTables(spark, tables_dir)
+    lake = Lake(spark, new_work_dir(spark, "checks"))
+    lake.replace("check_report", checks.check_report(t.fact, t.dim_customer))
+    return lake.read("check_report")
+
+
+def rejected_order_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the quarantine of refused raw order items, one folder per order day."""
+    lake = Lake(spark, new_work_dir(spark, "quarantine"))
+    rejected = silver.rejected_order_lines(RetailTables(spark, tables_dir).order_lines)
+    lake.replace("rejected_order_lines", rejected.repartition("order_day"), "order_day")
+    return lake.read("rejected_order_lines").select(*rejected.columns)

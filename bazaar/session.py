@@ -40,3 +40,18 @@ def materialize(df: DataFrame) -> DataFrame:
     back, so reuse and recovery after a lost executor do not recompute it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_small_input(df: DataFrame, *by: str) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A large input already splits into many more partitions than there are
+    cores and is returned as is. A small file written as one or two row groups
+    is read by one or two tasks, which would then do all the per-row parsing
+    and hashing alone; such an input is first hash-partitioned over the cores
+    on `by` (a high-cardinality column; hashing needs no sort and is
+    deterministic when a task is retried)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *by) if by else df.repartition(cores)
+    return df

@@ -97,6 +97,22 @@ class Lake:
         kept = old.select(*batch.columns).join(batch.select(key), key, "left_anti")
         self.replace_days(name, materialize(kept.unionByName(batch)))
 
+    def insert_new_keys(self, name: str, batch: DataFrame, key: str, days) -> DataFrame:
+        """Append the batch rows whose key the table does not hold yet (only the
+        key column of the touched days is read); returns the appended rows.
+
+        For tables whose key determines the whole row this is an upsert that
+        never rewrites existing files, and replaying a batch appends nothing."""
+        batch = materialize(batch)
+        existing = self.read_days(name, days)
+        new = batch if existing is None else batch.join(existing.select(key), key, "left_anti")
+        new = materialize(new)
+        if self.exists(name):
+            new.repartition(DAY).write.mode("append").partitionBy(DAY).parquet(self.path(name))
+        else:
+            self.replace(name, new.repartition(DAY), DAY)
+        return new
+
     # -- histories --------------------------------------------------------------
     def history_versions(self, name: str) -> list[str]:
         return [c.split("=", 1)[1] for c in self._children(self.path(name))

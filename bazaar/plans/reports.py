@@ -90,11 +90,14 @@ def daily_revenue(fact: DataFrame) -> DataFrame:
 
 def revenue_rollup(wide: DataFrame) -> DataFrame:
     """Revenue at four levels: month x category x country, month x category,
-    month, and a grand total; `level` tells a rolled-up NULL from a NULL value."""
-    rolled = wide.withColumn("order_month", month_of("order_ts")).rollup(
-        "order_month", "category", "country_code"
-    ).agg(
-        revenue_sum(line_value()).alias("revenue_azn"),
+    month, and a grand total; `level` tells a rolled-up NULL from a NULL value.
+
+    Items are first reduced to one row per (month, category, country, order),
+    so the grouping-sets expansion copies orders rather than items."""
+    per_order = wide.groupBy(month_of("order_ts").alias("order_month"), "category", "country_code",
+                             "order_id").agg(F.sum(line_value()).alias("_rev"))
+    rolled = per_order.rollup("order_month", "category", "country_code").agg(
+        F.sum("_rev").cast(REVENUE).alias("revenue_azn"),
         F.count_distinct("order_id").alias("orders"),
         F.grouping_id().alias("_g"),
     )

@@ -11,7 +11,12 @@ HERE = Path(__file__).parent
 QUERIES = ("silver_orders_all", "fact_order_items_all", "monthly_aov_trend", "order_status_funnel",
            "daily_revenue", "currency_exposure", "unconverted_items", "check_status_values",
            "check_item_key_unique", "raw_orders_profile", "customer_history_replay", "monthly_revenue",
-           "top_customers", "repeat_purchase_rate", "order_summary", "fx_rate_history")
+           "top_customers", "repeat_purchase_rate", "order_summary", "fx_rate_history", "revenue_rollup",
+           "customer_lifetime_value", "rfm_scores", "basket_pairs", "days_between_orders",
+           "cancellation_rate_by_product", "hourly_order_profile", "new_vs_returning_customers",
+           "segment_revenue", "top_products_monthly", "product_history_replay", "dim_customer",
+           "rejected_order_lines", "fact_reconciliation", "signup_cohort_retention", "price_realization",
+           "stale_item_versions", "duplicate_order_items", "country_code_map")
 
 
 def query_sql(name: str) -> str:

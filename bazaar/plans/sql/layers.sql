@@ -9,8 +9,9 @@ lines_typed AS (
            regexp_replace(replace(order_ts, 'T', ' '), '([+-][0-9]{2}:[0-9]{2}|Z)$', '') AS ts_text
     FROM order_lines
 ),
-clean_orders AS (
-    SELECT DISTINCT
+keyed_lines AS (
+    SELECT
+        _batch_id,
         md5(concat_ws('-',
             coalesce(trim(order_id), ''), coalesce(trim(customer_id), ''), coalesce(trim(order_ts), ''),
             coalesce(trim(status), ''), coalesce(trim(currency), ''), coalesce(trim(product_id), ''),
@@ -29,6 +30,11 @@ clean_orders AS (
     WHERE q_dec > 0 AND p_dec > 0 AND order_id IS NOT NULL AND product_id IS NOT NULL
       AND customer_id IS NOT NULL AND currency IS NOT NULL
 ),
+clean_orders AS (
+    SELECT DISTINCT order_item_key, order_id, customer_id, product_id, order_date, order_ts, order_status,
+           currency_code, quantity, unit_price
+    FROM keyed_lines
+),
 newest_payload AS (
     SELECT payload, source_url FROM fx_payloads ORDER BY fetched_at DESC, payload DESC LIMIT 1
 ),
@@ -99,7 +105,7 @@ customer_history AS (
     FROM customer_changes WHERE opens
 ),
 current_customers AS (
-    SELECT customer_id, customer_name, country_code FROM customer_history WHERE valid_to IS NULL
+    SELECT customer_id, customer_name, country_code, customer_segment FROM customer_history WHERE valid_to IS NULL
 )
 ,
 product_files AS (
@@ -145,5 +151,12 @@ product_history AS (
     FROM product_changes WHERE opens
 ),
 current_products AS (
-    SELECT product_id, category FROM product_history WHERE valid_to IS NULL
+    SELECT product_id, product_name, category, unit_price, currency_code FROM product_history WHERE valid_to IS NULL
+),
+wide AS (
+    SELECT f.*, CAST(date_trunc('month', f.order_ts) AS DATE) AS order_month,
+           p.product_name, p.category, c.customer_name, c.country_code, c.customer_segment
+    FROM fact f
+    LEFT JOIN current_products p ON f.product_id = p.product_id
+    LEFT JOIN current_customers c ON f.customer_id = c.customer_id
 )

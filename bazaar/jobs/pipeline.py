@@ -69,7 +69,7 @@ def partition_raw_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the raw order lines as one folder per order day and read them back."""
     lake = Lake(spark, new_work_dir(spark, "raw-orders"))
     lines = RetailTables(spark, tables_dir).order_lines
-    lake.replace(RAW_ORDERS, with_order_date(lines).repartition(DAY), DAY)
+    lake.replace(RAW_ORDERS, with_order_date(lines), DAY)
     return lake.read(RAW_ORDERS).select(*RAW_ORDER_COLUMNS, DAY)
 
 
@@ -79,7 +79,7 @@ def land_order_exports_day(spark: SparkSession, tables_dir: str, ds=None, batch_
     items of day ds's orders from every export file."""
     load = _load(spark, tables_dir, "land-orders")
     ds = ds or _newest_day(spark, tables_dir)
-    load.lake.replace(RAW_ORDERS, with_order_date(load.tables.order_lines).repartition(DAY), DAY)
+    load.lake.replace(RAW_ORDERS, with_order_date(load.tables.order_lines), DAY)
     new = export_rows_of_day(load.tables.order_exports, ds, batch_id or str(uuid.uuid4()), ingested_at or local_now())
     load.lake.replace_days(RAW_ORDERS, with_order_date(new))
     return load.lake.read(RAW_ORDERS).select(*RAW_ORDER_COLUMNS)
@@ -88,7 +88,7 @@ def land_order_exports_day(spark: SparkSession, tables_dir: str, ds=None, batch_
 def land_all_sources(spark: SparkSession, tables_dir: str, ds=None, specs=DEFAULT_SPECS) -> DataFrame:
     load = _load(spark, tables_dir, "land-all")
     ds = ds or _newest_day(spark, tables_dir)
-    load.lake.replace(RAW_ORDERS, with_order_date(load.tables.order_lines).repartition(DAY), DAY)
+    load.lake.replace(RAW_ORDERS, with_order_date(load.tables.order_lines), DAY)
     return load.land_all(ds, [s if isinstance(s, LandingSpec) else LandingSpec(**s) for s in specs])
 
 
@@ -122,7 +122,7 @@ def silver_orders_all_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake(spark, new_work_dir(spark, "silver-orders"))
     run_ts = dt.datetime.now(dt.timezone.utc)
     clean = RetailTables(spark, tables_dir).silver_orders
-    lake.replace(SILVER_ORDERS, stamped(clean, "_ingested_silver", run_ts).repartition(DAY), DAY)
+    lake.replace(SILVER_ORDERS, stamped(clean, "_ingested_silver", run_ts), DAY)
     return lake.read(SILVER_ORDERS).select(*silver.ORDER_COLUMNS)
 
 
@@ -130,43 +130,33 @@ def fact_order_items_all_table(spark: SparkSession, tables_dir: str) -> DataFram
     lake = Lake(spark, new_work_dir(spark, "fact"))
     run_ts = dt.datetime.now(dt.timezone.utc)
     fact = RetailTables(spark, tables_dir).fact
-    lake.replace(FACT, stamped(fact, "_ingested_gold", run_ts).repartition(DAY), DAY)
+    lake.replace(FACT, stamped(fact, "_ingested_gold", run_ts), DAY)
     return lake.read(FACT).select(*gold.FACT_COLUMNS)
 
 
-def _day_lake(spark, tables_dir, label) -> tuple[Lake, RetailTables]:
-    """A lake holding the raw order lines and the clean and fact layers over them."""
-    t = RetailTables(spark, tables_dir)
-    lake = Lake(spark, new_work_dir(spark, label))
-    run_ts = dt.datetime.now(dt.timezone.utc)
-    lake.replace(RAW_ORDERS, with_order_date(t.order_lines).repartition(DAY), DAY)
-    clean = silver.silver_orders(lake.read(RAW_ORDERS).drop(DAY))
-    lake.replace(SILVER_ORDERS, stamped(clean, "_ingested_silver", run_ts).repartition(DAY), DAY)
-    fact = gold.fact_order_items(lake.read(SILVER_ORDERS).select(*silver.ORDER_COLUMNS), t.rates)
-    lake.replace(FACT, stamped(fact, "_ingested_gold", run_ts).repartition(DAY), DAY)
-    return lake, t
-
-
 def silver_orders_day(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
-    """Clean day ds's raw order items and upsert them into the clean order table;
-    returns the day's batch."""
-    lake, t = _day_lake(spark, tables_dir, "silver-day")
+    """Clean day ds's raw order items and upsert them into the clean order table
+    (holding every day's clean items before the run); returns the day's batch."""
+    t = RetailTables(spark, tables_dir)
     ds = str(ds or t.last_extract_date)
+    lake = Lake(spark, new_work_dir(spark, "silver-day"))
     run_ts = dt.datetime.now(dt.timezone.utc)
-    batch = stamped(silver.silver_orders(lake.read_days(RAW_ORDERS, [ds]).drop(DAY)), "_ingested_silver", run_ts)
+    lake.replace(SILVER_ORDERS, stamped(t.silver_orders, "_ingested_silver", run_ts), DAY)
+    batch = stamped(silver.silver_orders(t.order_lines, ds), "_ingested_silver", run_ts)
     lake.upsert_days(SILVER_ORDERS, batch, "order_item_key", [ds])
     stored = lake.read_days(SILVER_ORDERS, [ds])
     return stored.join(batch.select("order_item_key"), "order_item_key", "left_semi").select(*silver.ORDER_COLUMNS)
 
 
 def fact_order_items_day(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
-    """Convert day ds's clean items to AZN and upsert them into the fact table;
-    returns the day's batch."""
-    lake, t = _day_lake(spark, tables_dir, "fact-day")
+    """Convert day ds's clean items to AZN and upsert them into the fact table
+    (holding every day's items before the run); returns the day's batch."""
+    t = RetailTables(spark, tables_dir)
     ds = str(ds or t.last_extract_date)
+    lake = Lake(spark, new_work_dir(spark, "fact-day"))
     run_ts = dt.datetime.now(dt.timezone.utc)
-    clean = silver.silver_orders(lake.read_days(RAW_ORDERS, [ds]).drop(DAY))
-    batch = stamped(gold.fact_order_items(clean, t.rates), "_ingested_gold", run_ts)
+    lake.replace(FACT, stamped(t.fact, "_ingested_gold", run_ts), DAY)
+    batch = stamped(gold.fact_order_items(silver.silver_orders(t.order_lines, ds), t.rates), "_ingested_gold", run_ts)
     lake.upsert_days(FACT, batch, "order_item_key", [ds])
     stored = lake.read_days(FACT, [ds])
     return stored.join(batch.select("order_item_key"), "order_item_key", "left_semi").select(*gold.FACT_COLUMNS)
@@ -246,5 +236,5 @@ def rejected_order_lines_table(spark: SparkSession, tables_dir: str) -> DataFram
     """Write the quarantine of refused raw order items, one folder per order day."""
     lake = Lake(spark, new_work_dir(spark, "quarantine"))
     rejected = silver.rejected_order_lines(RetailTables(spark, tables_dir).order_lines)
-    lake.replace("rejected_order_lines", rejected.repartition("order_day"), "order_day")
+    lake.replace("rejected_order_lines", rejected, "order_day")
     return lake.read("rejected_order_lines").select(*rejected.columns)

@@ -115,12 +115,12 @@ class DailyLoad:
         `history_before`, one stored version per day."""
         t, lake = self.tables, self.lake
         run_ts = dt.datetime.now(dt.timezone.utc)
-        lake.replace(RAW_ORDERS, with_order_date(t.order_lines).repartition(DAY), DAY)
+        lake.replace(RAW_ORDERS, with_order_date(t.order_lines), DAY)
         raw = lake.read(RAW_ORDERS)
         clean = silver.silver_orders(raw.drop(DAY))
-        lake.replace(SILVER_ORDERS, stamped(clean, "_ingested_silver", run_ts).repartition(DAY), DAY)
+        lake.replace(SILVER_ORDERS, stamped(clean, "_ingested_silver", run_ts), DAY)
         fact = gold.fact_order_items(lake.read(SILVER_ORDERS).select(*silver.ORDER_COLUMNS), t.rates)
-        lake.replace(FACT, stamped(fact, "_ingested_gold", run_ts).repartition(DAY), DAY)
+        lake.replace(FACT, stamped(fact, "_ingested_gold", run_ts), DAY)
         before = F.col("extract_date") < F.lit(str(history_before)).cast("date")
         self._write_history_versions(
             "snap_customers", None, t.silver_customers_by_day.where(before), "customer_id", history.CUSTOMER_CHECKED)
@@ -187,7 +187,7 @@ class DailyLoad:
         new = export_rows_of_days(t.order_exports, days, batch_id, at)
         staged = with_order_date(new)
         if spec.target_table != RAW_ORDERS:
-            lake.replace(spec.target_table, staged.repartition(DAY), DAY)
+            lake.replace(spec.target_table, staged, DAY)
             return lake.read(spec.target_table).count()
         # a day with new rows is replaced; a day without any keeps its rows
         lake.replace_days(RAW_ORDERS, staged)

@@ -14,10 +14,17 @@
 
 A frame that reads a table it is about to overwrite is first materialised
 (checkpointed), so the write never reads its own target.
+
+Partitioned writes use Spark's REBALANCE hint on the partition column:
+adaptive execution keeps a small day's rows together in one file and splits
+a large day over several tasks of about FILE_TARGET_BYTES each, so no single
+task ever holds a whole large day.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +35,8 @@ RAW_ORDERS = "raw_orders"
 SILVER_ORDERS = "silver_orders"
 FACT = "fct_order_items"
 ORDER_TABLES = (RAW_ORDERS, SILVER_ORDERS, FACT)
+FILE_TARGET_BYTES = 256 * 1024 * 1024
+ADVISORY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 class Lake:
@@ -55,6 +64,21 @@ class Lake:
         fs, p = self._fs_path(path)
         fs.create(p, True).close()
 
+    @contextmanager
+    def _file_sized(self):
+        """Let adaptive execution size written partitions for FILE_TARGET_BYTES
+        files during one write, restoring the session's setting afterwards."""
+        conf = self.spark.conf
+        before = conf.get(ADVISORY, None)
+        conf.set(ADVISORY, str(FILE_TARGET_BYTES))
+        try:
+            yield
+        finally:
+            if before is None:
+                conf.unset(ADVISORY)
+            else:
+                conf.set(ADVISORY, before)
+
     # -- tables ---------------------------------------------------------------
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -67,19 +91,24 @@ class Lake:
 
     def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Full overwrite of a table (the frame must not read the table itself)."""
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(partition_by)
-        w.parquet(self.path(name))
+        if not partition_by:
+            df.write.mode("overwrite").parquet(self.path(name))
+            return
+        with self._file_sized():
+            df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(
+                self.path(name))
+
+    def _write_days(self, name: str, df: DataFrame, mode: str) -> None:
+        with self._file_sized():
+            (df.hint("rebalance", DAY).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+             .partitionBy(DAY).parquet(self.path(name)))
 
     def replace_days(self, name: str, df: DataFrame) -> None:
-        """Overwrite exactly the order days present in `df`; other days are untouched.
-        Rows are clustered by day first so each day is written by few tasks."""
+        """Overwrite exactly the order days present in `df`; other days are untouched."""
         if not self.exists(name):
-            self.replace(name, df.repartition(DAY), DAY)
+            self.replace(name, df, DAY)
             return
-        (df.repartition(DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(DAY).parquet(self.path(name)))
+        self._write_days(name, df, "overwrite")
 
     def read_days(self, name: str, days) -> DataFrame | None:
         if not self.exists(name):
@@ -92,7 +121,7 @@ class Lake:
         `prior` overrides the stored rows of those days (used when redoing)."""
         old = prior if prior is not None else self.read_days(name, days)
         if old is None:
-            self.replace(name, batch.repartition(DAY), DAY)
+            self.replace(name, batch, DAY)
             return
         kept = old.select(*batch.columns).join(batch.select(key), key, "left_anti")
         self.replace_days(name, materialize(kept.unionByName(batch)))
@@ -108,9 +137,9 @@ class Lake:
         new = batch if existing is None else batch.join(existing.select(key), key, "left_anti")
         new = materialize(new)
         if self.exists(name):
-            new.repartition(DAY).write.mode("append").partitionBy(DAY).parquet(self.path(name))
+            self._write_days(name, new, "append")
         else:
-            self.replace(name, new.repartition(DAY), DAY)
+            self.replace(name, new, DAY)
         return new
 
     # -- histories --------------------------------------------------------------

@@ -1,7 +1,8 @@
 """Joins of the star schema.
 
 Only the rates table is hinted for broadcast: it comes from a single rates
-response, so its size is bounded by one payload. Dimensions grow with the
+response, and its row count is checked against MAX_BROADCAST_RATES before
+the hint is given (beyond it the planner chooses the join). Dimensions grow with the
 business, so their joins are left to the planner; adaptive execution turns a
 join into a broadcast when the measured dimension side is small and splits
 skewed partitions (a walk-in customer holding a large share of all items)
@@ -17,12 +18,20 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.cleaning import MONEY
 
+MAX_BROADCAST_RATES = 100_000
+
+
+def broadcast_if_within(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint a broadcast only when the frame is checked to hold at most max_rows."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
 
 def convert_currency(items: DataFrame, rates: DataFrame, base: str = "AZN") -> DataFrame:
     """Adds unit_price_azn: the price itself for the base currency; otherwise
     price * rate rounded half away from zero to 2 places per unit; NULL when the
     currency has no rate. The join neither adds nor drops rows (codes are unique)."""
-    r = F.broadcast(rates.select("currency_code", F.col("rate_to_azn").alias("_rate")))
+    r = broadcast_if_within(rates.select("currency_code", F.col("rate_to_azn").alias("_rate")),
+                            MAX_BROADCAST_RATES)
     converted = F.when(F.col("currency_code") == F.lit(base), F.col("unit_price")).otherwise(
         F.round(F.col("unit_price") * F.col("_rate"), 2)
     )

@@ -129,13 +129,13 @@ def days_between_orders(fact: DataFrame) -> DataFrame:
 
     The mean gap telescopes to (last - first) / (orders - 1). The longest gap is
     found in two levels so that no task holds all orders of one customer:
-    gaps inside a (customer, day) come from a window over that day's orders,
-    gaps across days from a window over the customer's per-day first and last
-    order (one row per active day)."""
+    gaps inside a (customer, hour) come from a window over that hour's orders,
+    gaps across hours from a window over the customer's per-hour first and
+    last order (one row per active hour)."""
     orders = fact.groupBy("order_id").agg(
         F.min("order_ts").alias("t"), F.min("customer_id").alias("customer_id"))
     us = epoch_micros("t")
-    orders = orders.withColumn("_us", us).withColumn("_day", F.col("t").cast("date"))
+    orders = orders.withColumn("_us", us).withColumn("_day", F.date_trunc("hour", F.col("t")))
     w_day = Window.partitionBy("customer_id", "_day").orderBy("_us")
     inside = orders.withColumn("_gap", F.col("_us") - F.lag("_us").over(w_day)).groupBy(
         "customer_id").agg(F.max("_gap").alias("_in"))
@@ -232,10 +232,11 @@ def approx_order_value_quantiles(fact: DataFrame, accuracy: int = 10000) -> Data
 
 def approx_top_products(fact: DataFrame, share: float = 0.01) -> DataFrame:
     """Products sold in at least `share` of a month's item rows. Counts come from
-    a partially aggregated (month, product) count, so they are exact; a month's
-    total is attached with a window over the month's per-product rows."""
-    per = fact.groupBy(month_of("order_ts").alias("order_month"), "product_id").agg(
-        F.count(F.lit(1)).alias("items_estimate"))
-    m = F.sum("items_estimate").over(Window.partitionBy("order_month"))
-    return per.withColumn("month_items", m).where(F.col("items_estimate") >= F.lit(share) * F.col("month_items")) \
-        .select("order_month", "product_id", "month_items", "items_estimate")
+    a partially aggregated (month, product) count, so they are exact; month
+    totals come from a second aggregate with one row per month."""
+    monthly = fact.withColumn("order_month", month_of("order_ts"))
+    per = monthly.groupBy("order_month", "product_id").agg(F.count(F.lit(1)).alias("items_estimate"))
+    totals = monthly.groupBy("order_month").agg(F.count(F.lit(1)).alias("month_items"))
+    return per.join(F.broadcast(totals), "order_month").where(
+        F.col("items_estimate") >= F.lit(share) * F.col("month_items")
+    ).select("order_month", "product_id", "month_items", "items_estimate")

@@ -90,7 +90,7 @@ def customer_change_summary(silver_by_day: DataFrame, days: DataFrame) -> DataFr
         F.col("chg_customer_name").cast("long").alias("name_changes"),
         F.col("chg_country_code").cast("long").alias("country_changes"),
         F.col("chg_customer_segment").cast("long").alias("segment_changes"),
-    )
+    ).orderBy("extract_date")
 
 
 def integrity_violations(history: DataFrame, entity: str, key: str) -> DataFrame:

@@ -7,6 +7,8 @@ reduced to one row per key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -116,8 +118,15 @@ def is_valid_line() -> Column:
 
 
 def lines_of_day(lines: DataFrame, ds) -> DataFrame:
-    """Raw lines whose order_ts text starts with day ds."""
-    return lines.where(day_text("order_ts") == F.lit(str(ds)))
+    """Raw lines whose order_ts text starts with day ds.
+
+    The prefix test is bracketed by the string range [ds, next day), which holds
+    every text starting with ds; Parquet can use that range against row-group
+    statistics, so files grouped by day are read only where the day lies."""
+    day = dt.date.fromisoformat(str(ds))
+    nxt = str(day + dt.timedelta(days=1))
+    ts = F.col("order_ts")
+    return lines.where((ts >= F.lit(str(day))) & (ts < F.lit(nxt)) & (day_text("order_ts") == F.lit(str(day))))
 
 
 def keyed_items(lines: DataFrame, *extra: str) -> DataFrame:

@@ -54,6 +54,14 @@ def customers_as_of(spark: SparkSession, tables_dir: str, t=None) -> DataFrame:
     return history.customers_as_of(tables.dim_customer, t)
 
 
+def products_as_of(spark: SparkSession, tables_dir: str, t=None) -> DataFrame:
+    """Product attributes and price as they stood at moment t (default: noon of
+    the newest extract day)."""
+    tables = RetailTables(spark, tables_dir)
+    t = t or f"{tables.last_extract_date} 12:00:00"
+    return history.products_as_of(tables.dim_product, t)
+
+
 def product_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.product_price_changes(RetailTables(spark, tables_dir).product_history)
 

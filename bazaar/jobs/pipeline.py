@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bazaar.jobs.context import RetailTables
 from bazaar.plans import checks, gold, history, silver
 from bazaar.plans.pipeline import (
-    DEFAULT_SPECS, RATES_TABLE, RAW_ORDER_COLUMNS, DailyLoad, LandingSpec, export_rows_of_day, land_extract,
+    DEFAULT_SPECS, RATES_TABLE, RAW_ORDER_COLUMNS, DailyLoad, LandingSpec, export_rows_of_days, land_extract,
     local_now, stamped, with_order_date,
 )
 from bazaar.sinks.lake import DAY, FACT, RAW_ORDERS, SILVER_ORDERS, Lake
@@ -80,7 +80,8 @@ def land_order_exports_day(spark: SparkSession, tables_dir: str, ds=None, batch_
     load = _load(spark, tables_dir, "land-orders")
     ds = ds or _newest_day(spark, tables_dir)
     load.lake.replace(RAW_ORDERS, with_order_date(load.tables.order_lines), DAY)
-    new = export_rows_of_day(load.tables.order_exports, ds, batch_id or str(uuid.uuid4()), ingested_at or local_now())
+    new = export_rows_of_days(load.tables.order_exports, [ds], batch_id or str(uuid.uuid4()),
+                              ingested_at or local_now())
     load.lake.replace_days(RAW_ORDERS, with_order_date(new))
     return load.lake.read(RAW_ORDERS).select(*RAW_ORDER_COLUMNS)
 

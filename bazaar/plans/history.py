@@ -58,6 +58,14 @@ def customers_as_of(dim: DataFrame, t) -> DataFrame:
     )
 
 
+def products_as_of(dim: DataFrame, t) -> DataFrame:
+    """Each product's version valid at moment t (absent before its first version)."""
+    ts = F.lit(t).cast("timestamp_ntz")
+    return dim.where((F.col("valid_from") <= ts) & (ts < F.col("valid_to"))).select(
+        "product_id", "product_sk", "product_name", "category", "unit_price", "currency_code", "valid_from"
+    )
+
+
 def product_price_changes(history: DataFrame) -> DataFrame:
     """Consecutive product versions whose price or currency differ."""
     w = Window.partitionBy("product_id").orderBy("valid_from")

@@ -76,15 +76,9 @@ def land_extract(extracts: DataFrame, columns, ds, batch_id, ingested_at, source
     return lineage(rows, batch_id, ingested_at, source_name)
 
 
-def export_rows_of_day(exports: DataFrame, ds, batch_id, ingested_at) -> DataFrame:
-    """Items of the orders of day ds in every export file, with lineage."""
-    orders = X.export_orders(exports).where(day_text("order_ts") == F.lit(str(ds)))
-    items = X.flatten_items(orders)
-    return lineage(items.select(*RAW_ORDER_COLUMNS[3:], F.col("export_file").alias("_src")),
-                   batch_id, ingested_at, F.col("_src")).drop("_src")
-
-
 def export_rows_of_days(exports: DataFrame, days, batch_id, ingested_at) -> DataFrame:
+    """Items of the orders of `days` (by the first ten characters of order_ts) in
+    every export file, with lineage; _source_name is the export file."""
     orders = X.export_orders(exports).where(day_text("order_ts").isin([str(d) for d in days]))
     items = X.flatten_items(orders)
     return lineage(items.select(*RAW_ORDER_COLUMNS[3:], F.col("export_file").alias("_src")),
@@ -186,12 +180,9 @@ class DailyLoad:
             return n
         new = export_rows_of_days(t.order_exports, days, batch_id, at)
         staged = with_order_date(new)
-        if spec.target_table != RAW_ORDERS:
-            lake.replace(spec.target_table, staged, DAY)
-            return lake.read(spec.target_table).count()
         # a day with new rows is replaced; a day without any keeps its rows
-        lake.replace_days(RAW_ORDERS, staged)
-        return lake.read_days(RAW_ORDERS, days).where(F.col("_batch_id") == batch_id).count()
+        lake.replace_days(spec.target_table, staged)
+        return lake.read_days(spec.target_table, days).where(F.col("_batch_id") == batch_id).count()
 
     def land_rates(self, batch_id, at, table=RATES_TABLE) -> int:
         rates = self.tables.rates.select(

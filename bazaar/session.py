@@ -51,7 +51,11 @@ def spread_small_input(df: DataFrame, *by: str) -> DataFrame:
     and hashing alone; such an input is first hash-partitioned over the cores
     on `by` (a high-cardinality column; hashing needs no sort and is
     deterministic when a task is retried)."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the planner's split
+        return df
+    if partitions < cores:
         return df.repartition(cores, *by) if by else df.repartition(cores)
     return df

@@ -13,17 +13,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.plans import gold, history, silver
+from bazaar.sources import files
 from bazaar.sources import rates as rates_src
 from bazaar.session import spread_small_input
 from bazaar.sources.tables import read_table
 
 
 class RetailTables:
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    """Layers over the raw tables of `tables_dir`; `frames` replaces any raw table
+    by a DataFrame of the same shape (see `from_files`)."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str | None = None, frames: dict | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.frames = dict(frames or {})
+
+    @classmethod
+    def from_files(cls, spark: SparkSession, customers_csv: str, products_csv: str, exports_json: str,
+                   rates_json: str, tables_dir: str | None = None) -> "RetailTables":
+        """Layers over delivered files: daily customer and product CSV files (the
+        day in each path), paged JSON order exports and stored rate responses.
+        Landed order lines, if any, come from `tables_dir`."""
+        frames = {
+            "customer_extracts": files.customer_extract_files(spark, customers_csv),
+            "product_extracts": files.product_extract_files(spark, products_csv),
+            "order_exports": files.read_order_pages(spark, exports_json),
+            "fx_payloads": files.rate_payload_files(spark, rates_json),
+        }
+        return cls(spark, tables_dir, frames)
 
     def raw(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
+        if self.tables_dir is None:
+            raise ValueError(f"no source for the raw table {name}")
         return read_table(self.spark, self.tables_dir, name)
 
     # raw tables

@@ -15,6 +15,7 @@ def customer_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full product history from every daily product file in date order."""
     return RetailTables(spark, tables_dir).product_history
 
 
@@ -32,6 +33,7 @@ def snapshot_customers(spark: SparkSession, tables_dir: str, ds=None) -> DataFra
 
 
 def snapshot_products(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """One snapshot step at extract day ds (default: the newest) on the product history of the earlier days."""
     t = RetailTables(spark, tables_dir)
     ds = ds or t.last_extract_date
     before = _history_before(t, t.silver_products_by_day, history.product_history, ds)
@@ -39,10 +41,12 @@ def snapshot_products(spark: SparkSession, tables_dir: str, ds=None) -> DataFram
 
 
 def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension: every history version with a surrogate key, closed end date and current flag."""
     return RetailTables(spark, tables_dir).dim_customer
 
 
 def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product dimension: every history version with a surrogate key, closed end date and current flag."""
     return RetailTables(spark, tables_dir).dim_product
 
 
@@ -63,9 +67,11 @@ def products_as_of(spark: SparkSession, tables_dir: str, t=None) -> DataFrame:
 
 
 def product_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a product's price or currency between consecutive history versions."""
     return history.product_price_changes(RetailTables(spark, tables_dir).product_history)
 
 
 def customer_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer file: customers new, changed, unchanged and missing against the history, and what changed."""
     t = RetailTables(spark, tables_dir)
     return history.customer_change_summary(t.silver_customers_by_day, t.extract_days)

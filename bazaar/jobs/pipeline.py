@@ -48,6 +48,7 @@ def land_customer_extract(spark: SparkSession, tables_dir: str, ds=None, batch_i
 
 def land_product_extract(spark: SparkSession, tables_dir: str, ds=None, batch_id=None, ingested_at=None,
                          source_name=None) -> DataFrame:
+    """Land day ds's product file in the raw product table, replacing it."""
     load = _load(spark, tables_dir, "land-products")
     ds = ds or _newest_day(spark, tables_dir)
     rows = land_extract(load.tables.product_extracts, silver.PRODUCT_FILE_COLUMNS, ds, batch_id or str(uuid.uuid4()),
@@ -60,6 +61,7 @@ def land_product_extract(spark: SparkSession, tables_dir: str, ds=None, batch_id
 
 
 def land_fx_rates(spark: SparkSession, tables_dir: str, batch_id=None, ingested_at=None) -> DataFrame:
+    """Land the newest rate response as one row per currency in the rates table, replacing it."""
     load = _load(spark, tables_dir, "land-rates")
     load.land_rates(batch_id or str(uuid.uuid4()), ingested_at or local_now())
     return load.lake.read(RATES_TABLE)
@@ -87,6 +89,7 @@ def land_order_exports_day(spark: SparkSession, tables_dir: str, ds=None, batch_
 
 
 def land_all_sources(spark: SparkSession, tables_dir: str, ds=None, specs=DEFAULT_SPECS) -> DataFrame:
+    """Land customer and product files, order exports and then rates for day ds; rows landed per target."""
     load = _load(spark, tables_dir, "land-all")
     ds = ds or _newest_day(spark, tables_dir)
     load.lake.replace(RAW_ORDERS, with_order_date(load.tables.order_lines), DAY)
@@ -108,6 +111,7 @@ def silver_customers_table(spark: SparkSession, tables_dir: str, ds=None) -> Dat
 
 
 def silver_products_table(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Replace the clean product table with day ds's clean products, stamped with run and raw ingest times."""
     t = RetailTables(spark, tables_dir)
     ds = ds or t.last_extract_date
     lake = Lake(spark, new_work_dir(spark, "silver-products"))
@@ -128,6 +132,7 @@ def silver_orders_all_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_order_items_all_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the order item fact for every day and write it partitioned by order date."""
     lake = Lake(spark, new_work_dir(spark, "fact"))
     run_ts = dt.datetime.now(dt.timezone.utc)
     fact = RetailTables(spark, tables_dir).fact
@@ -207,6 +212,7 @@ def snapshot_customers_step(spark: SparkSession, tables_dir: str, ds=None) -> Da
 
 
 def snapshot_products_step(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Apply day ds's clean products to the stored product history and store the new history in its place."""
     return _history_step(spark, tables_dir, ds, "snap-products", "snap_products", "silver_products_by_day",
                          history.product_history, history.snapshot_products)
 
@@ -219,6 +225,7 @@ def dim_customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_product_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the product dimension table from the full product history."""
     lake = Lake(spark, new_work_dir(spark, "dim-product"))
     lake.replace("dim_product", RetailTables(spark, tables_dir).dim_product)
     return lake.read("dim_product")

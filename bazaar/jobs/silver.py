@@ -16,13 +16,16 @@ def silver_customers(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame
 
 
 def silver_products(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """One day's product file cleaned to one valid row per product id (default day: the newest)."""
     t = RetailTables(spark, tables_dir)
     return t.silver_products(ds or t.last_extract_date)
 
 
 def silver_orders_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean order items of every day, one row per item key."""
     return RetailTables(spark, tables_dir).silver_orders
 
 
 def rejected_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw order items the clean layer refuses, with the first rule each breaks."""
     return silver.rejected_order_lines(RetailTables(spark, tables_dir).order_lines)

@@ -94,11 +94,12 @@ def stamped(df: DataFrame, name: str, run_ts) -> DataFrame:
 
 
 class DailyLoad:
-    """Loads days from the raw tables of `tables_dir` into the lake at `lake_root`."""
+    """Loads days from raw tables (a tables folder or a RetailTables, e.g. one
+    built over delivered files) into the lake at `lake_root`."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, lake_root: str):
+    def __init__(self, spark: SparkSession, tables: str | RetailTables, lake_root: str):
         self.spark = spark
-        self.tables = RetailTables(spark, tables_dir)
+        self.tables = tables if isinstance(tables, RetailTables) else RetailTables(spark, tables)
         self.lake = Lake(spark, lake_root)
 
     # -- prior state ------------------------------------------------------------

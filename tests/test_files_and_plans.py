@@ -90,3 +90,37 @@ def test_funnel_shares_and_empty_fact(tables):
     funnel = reports.order_status_funnel(tables.fact)
     assert funnel.select(F.sum("rate_pct")).first()[0] >= 99
     assert reports.order_status_funnel(tables.fact.limit(0)).count() == 0
+
+
+def test_layers_over_delivered_files(spark):
+    from bazaar.jobs.context import RetailTables
+    from bazaar.plans import reports
+
+    root = tempfile.mkdtemp(prefix="bazaar-files-")
+    # made-up delivered files for the test: two daily customer and product files, one export, one rate response
+    for day, name in (("2026-01-01", "Ann"), ("2026-01-02", "Ann B")):
+        os.makedirs(f"{root}/customers/{day}")
+        os.makedirs(f"{root}/products/{day}")
+        with open(f"{root}/customers/{day}/customers.csv", "w") as f:
+            f.write(f"customer_id,full_name,country,segment,signup_date\nC1,{name},az,vip,2021-01-01\n")
+        with open(f"{root}/products/{day}/products.csv", "w") as f:
+            f.write("product_id,product_name,category,unit_price,currency\nP1,Lamp,Home,10.00,usd\n")
+    os.makedirs(f"{root}/exports/2026-01-02")
+    doc = {"pages": [{"page": 1, "next_page": None, "data": [
+        {"order_id": "O1", "customer_id": "C1", "order_ts": "2026-01-02T10:00:00", "status": "paid",
+         "currency": "USD", "items": [{"product_id": "P1", "quantity": "2", "unit_price": "10.00"}]}]}]}
+    with open(f"{root}/exports/2026-01-02/export.json", "w") as f:
+        json.dump(doc, f, indent=1)
+    os.makedirs(f"{root}/rates")
+    with open(f"{root}/rates/latest.json", "w") as f:
+        json.dump({"base": "AZN", "date": "2026-01-02", "rates": {"AZN": 1.0, "USD": 0.5}}, f)
+    t = RetailTables.from_files(spark, f"{root}/customers/*/*.csv", f"{root}/products/*/*.csv",
+                                f"{root}/exports/*/*.json", f"{root}/rates/*.json")
+    assert [r.valid_to is None for r in t.customer_history.orderBy("valid_from").collect()] == [False, True]
+    fact = t.raw("order_exports")
+    from bazaar.sources import exports as X
+    from bazaar.plans import gold, silver
+    items = silver.silver_orders(X.flatten_items(X.export_orders(fact)))
+    converted = gold.fact_order_items(items, t.rates).first()
+    assert str(converted.unit_price_azn) == "20.00" and converted.order_status == "PAID"
+    assert reports.order_status_funnel(gold.fact_order_items(items, t.rates)).first().rate_pct == 100

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bazaar.jobs.context import RetailTables
 from bazaar.plans import checks, gold, history, silver
 from bazaar.plans.pipeline import (
-    DEFAULT_SPECS, RATES_TABLE, RAW_ORDER_COLUMNS, DailyLoad, LandingSpec, export_rows_of_days, land_extract,
+    DEFAULT_SPECS, RATES_TABLE, RAW_ORDER_COLUMNS, DailyLoad, LandingSpec, check_specs, export_rows_of_days, land_extract,
     local_now, stamped, with_order_date,
 )
 from bazaar.sinks.lake import DAY, FACT, RAW_ORDERS, SILVER_ORDERS, Lake
@@ -90,10 +90,12 @@ def land_order_exports_day(spark: SparkSession, tables_dir: str, ds=None, batch_
 
 def land_all_sources(spark: SparkSession, tables_dir: str, ds=None, specs=DEFAULT_SPECS) -> DataFrame:
     """Land customer and product files, order exports and then rates for day ds; rows landed per target."""
+    specs = [s if isinstance(s, LandingSpec) else LandingSpec(**s) for s in specs]
+    check_specs(specs)
     load = _load(spark, tables_dir, "land-all")
     ds = ds or _newest_day(spark, tables_dir)
     load.lake.replace(RAW_ORDERS, with_order_date(load.tables.order_lines), DAY)
-    return load.land_all(ds, [s if isinstance(s, LandingSpec) else LandingSpec(**s) for s in specs])
+    return load.land_all(ds, specs)
 
 
 def silver_customers_table(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:

@@ -52,6 +52,13 @@ DEFAULT_SPECS = (
 )
 
 
+def check_specs(specs) -> None:
+    """Reject a landing list with an unknown file type before anything is written."""
+    for s in specs:
+        if s.file_type not in ("csv", "json"):
+            raise ValueError(f"unknown file_type {s.file_type!r} for {s.target_table}")
+
+
 def local_now() -> dt.datetime:
     """Wall-clock time in the lake's local zone, without the zone (lineage stamps)."""
     return dt.datetime.now(ZoneInfo(LOCAL_ZONE)).replace(tzinfo=None, microsecond=0)
@@ -151,9 +158,7 @@ class DailyLoad:
     def land_all(self, ds, specs=DEFAULT_SPECS) -> DataFrame:
         """Land every spec for day ds, then the rates; one row per target with the
         rows landed. An unknown file type fails before anything is written."""
-        for s in specs:
-            if s.file_type not in ("csv", "json"):
-                raise ValueError(f"unknown file_type {s.file_type!r} for {s.target_table}")
+        check_specs(specs)
         counts = []
         # rates are landed after every file
         for s in sorted(specs, key=lambda x: x.source == "fx_payloads"):

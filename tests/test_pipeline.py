@@ -80,3 +80,10 @@ def test_day_touches_only_its_date(spark, sf001, range_load):
     cols = [c for c in gold.FACT_COLUMNS]
     assert sorted(map(repr, fact.where(outside).select(*cols).collect())) == \
         sorted(map(repr, before.where(outside).select(*cols).collect()))
+
+
+def test_unknown_file_type_fails_before_writing(spark, sf001):
+    from bazaar.jobs import pipeline
+    with pytest.raises(ValueError):
+        pipeline.land_all_sources(spark, sf001, specs=[
+            {"file_type": "xml", "source": "customer_extracts", "target_table": "raw_customers"}])

@@ -203,3 +203,53 @@ def test_land_order_exports_day(spark, sf01, raw):
     assert len(new) == expected_items
     assert (new.order_ts.str[:10] == ds).all()
     assert pd.Series(out[out._batch_id != "b-test"].order_ts.str[:10] != ds).all()
+
+
+def test_late_export_orders(spark, sf01, raw):
+    counts = defaultdict(lambda: [set(), 0, 0])
+    for f in raw["order_exports"]:
+        export_day = dt.date.fromisoformat(f.export_file.split("/")[-2])
+        canon, seen, ok = walk(f.pages)
+        for n in seen:
+            for o in canon[n].data or []:
+                if o.order_ts is None:
+                    continue
+                order_day = dt.date.fromisoformat(o.order_ts[:10])
+                if order_day != export_day:
+                    c = counts[(export_day, order_day)]
+                    c[0].add(o.order_id)
+                    c[1] += 1
+                    c[2] += len(o.items or [])
+    got = {(r.export_day, r.order_day): (r.orders, r.order_records, r.items)
+           for r in profiling.late_export_orders(spark, sf01).collect()}
+    assert got == {k: (len({i for i in v[0] if i is not None}), v[1], v[2]) for k, v in counts.items()}
+
+
+def test_export_redeliveries(spark, sf01, raw):
+    entries = defaultdict(list)
+    for f in raw["order_exports"]:
+        canon, seen, ok = walk(f.pages)
+        for n in seen:
+            for o in canon[n].data or []:
+                if o.order_id is not None:
+                    content = repr((o.customer_id, o.order_ts, o.status, o.currency,
+                                    None if o.items is None else [tuple(i) for i in o.items]))
+                    entries[o.order_id].append((f.export_file, content, o.status))
+    got = {r.order_id: r for r in profiling.export_redeliveries(spark, sf01).collect()}
+    expected = {k: v for k, v in entries.items() if len(v) >= 2}
+    assert set(got) == set(expected)
+    for oid, v in expected.items():
+        g = got[oid]
+        assert (g.copies, g.files, g.versions) == (len(v), len({e[0] for e in v}), len({e[1] for e in v}))
+        assert list(g.statuses) == sorted({e[2].strip(" ").upper() for e in v if e[2] is not None})
+
+
+def test_partition_raw_orders_round_trip(spark, sf01):
+    out = pipeline.partition_raw_orders(spark, sf01)
+    raw_lines = spark.read.parquet(f"{sf01}/order_lines.parquet")
+    assert out.count() == raw_lines.count()
+    cols = [c for c in raw_lines.columns]
+    assert sorted(map(repr, out.select(*cols).collect())) == sorted(map(repr, raw_lines.collect()))
+    day = out.where("order_date = '2025-11-15'").drop("order_date")
+    assert sorted(map(repr, day.collect())) == sorted(
+        map(repr, raw_lines.where(raw_lines.order_ts.startswith("2025-11-15")).collect()))

@@ -124,3 +124,12 @@ def test_layers_over_delivered_files(spark):
     converted = gold.fact_order_items(items, t.rates).first()
     assert str(converted.unit_price_azn) == "20.00" and converted.order_status == "PAID"
     assert reports.order_status_funnel(gold.fact_order_items(items, t.rates)).first().rate_pct == 100
+
+
+def test_per_order_aggregates_reuse_the_order_partitioning(tables):
+    plan = plan_of(reports.monthly_aov_trend(tables.fact))
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    # clean items are shuffled by order_id (a small input is also spread by the raw order_id first);
+    # the per-(month, order) totals need no shuffle of their own
+    assert any("hashpartitioning(order_id" in line for line in exchanges)
+    assert not any("order_month" in line and "order_id" in line for line in exchanges)

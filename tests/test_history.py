@@ -61,3 +61,16 @@ def test_histories_on_tables_are_consistent(spark, sf001):
         assert history.integrity_violations(h, name, key).count() == 0
     dim = t.dim_customer
     assert dim.where("is_current").groupBy("customer_id").count().where("count != 1").count() == 0
+
+
+def test_as_of_views_pick_the_valid_version(spark, sf001):
+    t = RetailTables(spark, sf001)
+    moment = "2026-01-03 12:00:00"
+    got = history.customers_as_of(t.dim_customer, moment)
+    assert got.groupBy("customer_id").count().where("count > 1").count() == 0
+    import datetime as _dt
+    m = _dt.datetime(2026, 1, 3, 12)
+    expected = {r.customer_sk for r in t.dim_customer.collect() if r.valid_from <= m < r.valid_to}
+    assert {r.customer_sk for r in got.collect()} == expected
+    products = history.products_as_of(t.dim_product, moment)
+    assert products.groupBy("product_id").count().where("count > 1").count() == 0

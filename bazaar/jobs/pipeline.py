@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from bazaar.jobs.context import RetailTables
 from bazaar.plans import checks, gold, history, silver
 from bazaar.plans.pipeline import (
-    DEFAULT_SPECS, RATES_TABLE, RAW_ORDER_COLUMNS, DailyLoad, LandingSpec, check_specs, export_rows_of_days, land_extract,
-    local_now, stamped, with_order_date,
+    DEFAULT_SPECS, RATES_TABLE, RAW_ORDER_COLUMNS, DailyLoad, LandingSpec, check_specs, export_rows_of_days,
+    land_extract, local_now, stamped, wall_clock, with_order_date,
 )
 from bazaar.sinks.lake import DAY, FACT, RAW_ORDERS, SILVER_ORDERS, Lake
 from bazaar.session import new_work_dir
@@ -108,7 +108,7 @@ def silver_customers_table(spark: SparkSession, tables_dir: str, ds=None) -> Dat
     raw_at = local_now()
     rows = t.silver_customers(ds)
     lake.replace("silver_customers", stamped(rows, "_ingested_silver", run_ts)
-                 .withColumn("bronze_ingested_at", F.lit(raw_at).cast("timestamp_ntz")))
+                 .withColumn("bronze_ingested_at", wall_clock(raw_at)))
     return lake.read("silver_customers").select(*silver.CUSTOMER_COLUMNS)
 
 
@@ -120,7 +120,7 @@ def silver_products_table(spark: SparkSession, tables_dir: str, ds=None) -> Data
     run_ts = dt.datetime.now(dt.timezone.utc)
     rows = t.silver_products(ds)
     lake.replace("silver_products", stamped(rows, "_ingested_silver", run_ts)
-                 .withColumn("bronze_ingested_at", F.lit(local_now()).cast("timestamp_ntz")))
+                 .withColumn("bronze_ingested_at", wall_clock(local_now())))
     return lake.read("silver_products").select(*silver.PRODUCT_COLUMNS)
 
 

@@ -20,7 +20,7 @@ import uuid
 from dataclasses import dataclass
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.cleaning import day_text
@@ -64,10 +64,17 @@ def local_now() -> dt.datetime:
     return dt.datetime.now(ZoneInfo(LOCAL_ZONE)).replace(tzinfo=None, microsecond=0)
 
 
+def wall_clock(value) -> Column:
+    """A zoneless timestamp literal from a naive datetime or its text, passed as
+    text so that neither the Python nor the session time zone shifts it."""
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def lineage(df: DataFrame, batch_id: str, ingested_at, source) -> DataFrame:
     """Prepend _batch_id, _ingested_at and _source_name (a literal or a column)."""
     src = source if not isinstance(source, str) else F.lit(source)
-    return df.select(F.lit(batch_id).alias("_batch_id"), F.lit(ingested_at).cast("timestamp_ntz").alias("_ingested_at"),
+    return df.select(F.lit(batch_id).alias("_batch_id"), wall_clock(ingested_at).alias("_ingested_at"),
                      src.alias("_source_name"), *df.columns)
 
 
@@ -192,7 +199,7 @@ class DailyLoad:
 
     def land_rates(self, batch_id, at, table=RATES_TABLE) -> int:
         rates = self.tables.rates.select(
-            F.lit(batch_id).alias("_batch_id"), F.lit(at).cast("timestamp_ntz").alias("_ingested_at"),
+            F.lit(batch_id).alias("_batch_id"), wall_clock(at).alias("_ingested_at"),
             "_source_name", "currency_code", "rate_from_azn", "rate_to_azn")
         self.lake.replace(table, rates)
         return self.lake.read(table).count()
@@ -227,9 +234,9 @@ class DailyLoad:
         sc = silver.silver_customers(raw_c, by=()).select(*silver.CUSTOMER_COLUMNS)
         sp = silver.silver_products(raw_p, by=()).select(*silver.PRODUCT_COLUMNS)
         lake.replace("silver_customers", stamped(sc, "_ingested_silver", run_ts).withColumn(
-            "bronze_ingested_at", F.lit(raw_c.select(F.max("_ingested_at")).first()[0]).cast("timestamp_ntz")))
+            "bronze_ingested_at", wall_clock(raw_c.select(F.max("_ingested_at")).first()[0])))
         lake.replace("silver_products", stamped(sp, "_ingested_silver", run_ts).withColumn(
-            "bronze_ingested_at", F.lit(raw_p.select(F.max("_ingested_at")).first()[0]).cast("timestamp_ntz")))
+            "bronze_ingested_at", wall_clock(raw_p.select(F.max("_ingested_at")).first()[0])))
         raw_days = lake.read_days(RAW_ORDERS, days).drop(DAY)
         batch = stamped(silver.silver_orders(raw_days), "_ingested_silver", run_ts)
         lake.upsert_days(SILVER_ORDERS, batch, "order_item_key", days,

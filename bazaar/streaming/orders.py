@@ -144,7 +144,8 @@ def daily_revenue_from_exports(spark: SparkSession, exports_source: FileSource,
     return lake.read(DAILY_REVENUE).select(DAY, "items", "orders", "revenue_azn")
 
 
-def late_orders_from_exports(spark: SparkSession, exports_source: FileSource, out_path: str, checkpoint: str) -> DataFrame:
+def late_orders_from_exports(spark: SparkSession, exports_source: FileSource, out_path: str,
+                             checkpoint: str) -> DataFrame:
     """Append one row per late order entry to a Parquet file sink (exactly once
     through the sink's log), then count per (export day, order day)."""
     entries = X.export_orders(export_stream(spark, exports_source)).select(
@@ -158,7 +159,8 @@ def late_orders_from_exports(spark: SparkSession, exports_source: FileSource, ou
     return profiling.late_order_counts(spark.read.parquet(out_path))
 
 
-def status_counts_from_lines(spark: SparkSession, lines_source: FileSource, out_path: str, checkpoint: str) -> DataFrame:
+def status_counts_from_lines(spark: SparkSession, lines_source: FileSource, out_path: str,
+                             checkpoint: str) -> DataFrame:
     """Distinct orders per clean status, kept in the stream's state store: each
     (status, order) pair is remembered once, so re-arriving orders are not
     counted again. The complete result replaces the output table each batch."""

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from bazaar.llm.batches import small_batches
 from bazaar.llm.shingles import doc_shingles
 
 #: Share of an item's shingles that a document must hold; hash functions; items searched for at once.
@@ -83,7 +84,7 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     def search(index: ItemIndex):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 found = list(index.search(*doc_shingles(batch.column(1), short=False)))
                 doc = batch.column(0).take(pa.array([f[0] for f in found], pa.int64()))
                 item = pa.array([index.item_ids[f[1]] for f in found], pa.int64())

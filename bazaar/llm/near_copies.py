@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
+from bazaar.llm.batches import small_batches
 from bazaar.llm.components import connected_components
 from bazaar.llm.shingles import doc_shingles
 
@@ -46,7 +47,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             shingles, _ = doc_shingles(batch.column(1), short=True)
             total += np.bincount((shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
         yield emit(np.minimum(total, 2**32 - 1).astype(np.uint32).reshape(CHUNKS, -1), range(CHUNKS))
@@ -68,7 +69,7 @@ def signatures(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     counts = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             shingles, ends = doc_shingles(batch.column(1), short=True)
             sizes, digests, tokens = [], [], []
             for a, b in zip(ends - np.diff(ends, prepend=0), ends):
@@ -93,7 +94,7 @@ def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those pairs (a, b) of documents whose shingle sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 2):
             sides = []
             for column in (2, 3):
                 shingles, ends = doc_shingles(batch.column(column), short=True)

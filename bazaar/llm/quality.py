@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
+from bazaar.llm.batches import small_batches
+
 #: Labelled documents, and pairs of a good and a bad one, that the scores are learned from at most.
 LABELLED, PAIRS = 40_000, 200_000
 #: Score from which a document counts as good.
@@ -61,8 +63,8 @@ def features(docs: DataFrame) -> DataFrame:
     """doc_id and the features of its whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = text_features(batch.column(1)) if len(batch) else np.zeros((0, N_FEATURES), np.float32)
+        for batch in small_batches(batches):
+            found = text_features(batch.column(1))
             rows = pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * N_FEATURES, pa.array(found.ravel()))
             yield pa.RecordBatch.from_arrays([batch.column(0), rows], ["doc_id", "features"])
 

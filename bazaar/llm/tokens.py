@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text worked on at once, and distinct pieces remembered by a Python worker.
-SLICE_BYTES = 8 << 20
+from bazaar.llm.batches import SLICE_BYTES
+
+#: Distinct pieces remembered by a Python worker.
 REMEMBERED = 1_000_000
 
 #: White space, and signs that are neither white space nor part of a word.

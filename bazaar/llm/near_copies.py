@@ -6,9 +6,9 @@ shingles, as many as two linked documents cannot avoid sharing (its *tokens*); a
 table of counts over all documents defines what is rare, so that passages which many
 documents share come last.
 
-1. Groups: documents are compared with a few others drawn from those they share tokens
-   with. Linked ones form a group, so a family of copies collapses into few groups
-   without comparing all its pairs.
+1. Groups: documents are compared with a few others drawn from those they share common
+   tokens with, in two turns. Linked ones form a group, so a large family of copies
+   collapses into few groups without comparing all its pairs.
 2. Matrix: each group's union of tokens, one row per token and group.
 3. Bound: a document's overlap with a group's union limits its overlap with any member.
    Only groups that could hold a linked document are opened and compared exactly.
@@ -17,6 +17,7 @@ documents share come last.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,12 @@ from bazaar.llm.shingles import doc_shingles
 
 #: log2 of the number of shingle counters, and rows they are summed in.
 COUNTER_BITS, CHUNKS = 22, 64
-#: Partners a document is compared with to form groups.
-DRAWN = 4
+#: log2 of the bits that tell which documents' texts are needed.
+FILTER_BITS = 26
+#: Groups are formed in so many turns, in each of which a document is compared with so many
+#: others; tokens that only a few documents have are left to the exact step. None of this
+#: changes the result.
+TURNS, DRAWN, FEW = 2, 4, 8
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -90,6 +95,27 @@ def signatures(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     return _texts(docs).mapInArrow(run, "doc_id long, n_shingles long, digest binary, tokens array<long>")
 
 
+def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """`texts` without most documents that are not among `ids`, before any of it is shuffled.
+    The ids set bits of a table of a fixed size; a document whose bit is not set can go.
+    Spark counts the places of a bitmap from 1."""
+    slot = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS)
+    rows = (ids.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
+    table = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for row in rows:
+        part = np.frombuffer(row.bits, np.uint8)
+        table[(row.bucket - 1) * len(part) :][: len(part)] = part
+    table = texts.sparkSession.sparkContext.broadcast(table)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy(zero_copy_only=False)
+            yield batch.select([0, 1]).filter(pa.array((table.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
+
+    return texts.withColumn("slot", slot).mapInArrow(run, "doc_id long, text string")
+
+
 def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those pairs (a, b) of documents whose shingle sets are similar enough."""
 
@@ -106,7 +132,7 @@ def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 keep.append(shared > 0 and 100 * shared >= 80 * (len(x) + len(y) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    texts = _texts(docs)
+    texts = _only(_texts(docs), pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     a, b = (texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
@@ -124,19 +150,22 @@ def near_copies(docs: DataFrame, folder: str) -> DataFrame:
     signed = stored(signatures(docs, shingle_counts(docs)), "signatures")
     first = stored(signed.where("digest is not null").groupBy("digest").agg(F.min_by(F.struct("doc_id", "n_shingles", "tokens"), "doc_id").alias("d")).select("digest", "d.*"), "distinct")
     same_token = Window.partitionBy("token")
-    # A token's draw is one of its documents, another one for each token.
-    drawn = F.min(F.struct(F.xxhash64("token", "doc_id").alias("by"), "doc_id")).over(same_token)["doc_id"]
     entries = stored(first.select("doc_id", F.col("n_shingles").alias("n"), F.explode("tokens").alias("token"))
-                     .withColumns({"documents": F.count("*").over(same_token), "drawn": drawn}).where("documents > 1").drop("documents"), "entries")
-
-    tried = entries.where("doc_id <> drawn").groupBy("doc_id", "drawn").agg(F.count("*").alias("shared"))
-    best = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("shared"), F.xxhash64("doc_id", "drawn")))
-    tried = tried.withColumn("place", best).where(F.col("place") <= DRAWN).select(F.greatest("doc_id", "drawn").alias("a"), F.least("doc_id", "drawn").alias("b")).distinct()
-    links = stored(linked(tried, docs), "links")
-    groups = stored(connected_components(links), "groups")
+                     .withColumn("documents", F.count("*").over(same_token)).where("documents > 1")
+                     .withColumn("typical", F.round(F.count("*").over(Window.partitionBy("doc_id")) / F.col("n"), 2)), "entries")
+
+    grouped, links = entries.withColumn("group", F.col("doc_id")), []
+    for turn in range(TURNS):
+        # Copies with few changes of their own are the most likely to link with many others.
+        draw = F.max(F.struct("typical", F.xxhash64("token", "doc_id", F.lit(turn)).alias("by"), "doc_id", "group")).over(same_token)
+        drawn = (grouped.where(F.col("documents") > FEW).withColumn("drawn", draw).where("group <> drawn.group")
+                 .groupBy("doc_id", F.col("drawn.doc_id").alias("other")).agg(F.count("*").alias("shared")))
+        best = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("shared"), F.xxhash64("doc_id", "other")))
+        tried = drawn.withColumn("place", best).where(F.col("place") <= DRAWN).select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
+        links.append(stored(linked(stored(tried.distinct(), f"tried_{turn}"), docs), f"links_{turn}"))
+        groups = connected_components(reduce(DataFrame.union, links)).withColumnRenamed("node", "doc_id")
+        grouped = stored(entries.join(groups, "doc_id", "left").select("doc_id", "n", "token", "documents", "typical", F.coalesce("component", "doc_id").alias("group")), f"grouped_{turn}")
 
-    grouped = stored(entries.select("doc_id", "n", "token").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                     .select("doc_id", "n", "token", F.coalesce("component", "doc_id").alias("group")), "grouped")
     matrix = grouped.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     query = grouped.select("doc_id", "n", "token", F.col("group").alias("own"))
     overlap = (query.join(matrix, "token").where("own <> group and 5 * most >= 4 * n and 4 * least <= 5 * n")
@@ -150,7 +179,7 @@ def near_copies(docs: DataFrame, folder: str) -> DataFrame:
              .select(F.greatest("doc_id", "member").alias("a"), F.least("doc_id", "member").alias("b")).distinct())
     more = stored(linked(stored(pairs, "pairs"), docs), "more_links")
 
-    components = connected_components(links.unionByName(more)).select(F.col("node").alias("first_id"), "component")
+    components = connected_components(reduce(DataFrame.union, [*links, more])).select(F.col("node").alias("first_id"), "component")
     named = first.select("digest", F.col("doc_id").alias("first_id")).join(components, "first_id", "left")
     return signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))

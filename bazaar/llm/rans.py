@@ -38,6 +38,8 @@ class FrequencyTable:
 
     def __post_init__(self):
         self.starts = np.cumsum(self.shares, dtype=np.uint64) - self.shares
+        self.place = np.zeros(int(self.symbols.max(initial=0)) + 1, np.uint32)
+        self.place[self.symbols] = np.arange(len(self.symbols))
         self.of_slot = np.repeat(np.arange(len(self.symbols), dtype=np.uint32), self.shares.astype(np.int64))
 
 
@@ -52,7 +54,7 @@ class Coded:
 
 
 def encode(symbols: np.ndarray, table: FrequencyTable) -> Coded:
-    at = np.searchsorted(table.symbols, symbols)
+    at = table.place[symbols]
     shares, starts = table.shares[at], table.starts[at]
     steps, bits = -(-len(symbols) // LANES), np.uint64(table.bits)
     full = np.uint64(63 - table.bits)

@@ -55,11 +55,9 @@ def _symbol_counts(tokens: DataFrame) -> DataFrame:
     def run(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for data in batch.column(0).to_pylist():
-                counts = np.bincount(_unsqueeze(data))
-                if len(counts) > len(total):
-                    total = np.pad(total, (0, len(counts) - len(total)))
-                total[: len(counts)] += counts
+            counts = np.bincount(np.concatenate([np.zeros(0, "<u4"), *map(_unsqueeze, batch.column(0).to_pylist())]))
+            total = np.pad(total, (0, max(0, len(counts) - len(total))))
+            total[: len(counts)] += counts
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 

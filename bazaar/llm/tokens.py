@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ class PieceEncoder:
     def _raw(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum())), counts
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum())), counts
 
     def _look_up(self, pieces: list[str]) -> np.ndarray:
         if len(self._index) > REMEMBERED:
@@ -76,7 +77,7 @@ class PieceEncoder:
         starts = self._ends[entry]
         counts = self._ends[entry + 1] - starts
         before = np.concatenate([[0], np.cumsum(counts)])
-        ids = self._ids[np.repeat(starts - before[:-1], counts) + np.arange(before[-1])]
+        ids = self._ids[np.repeat((starts - before[:-1]).astype(np.int32), counts) + np.arange(before[-1], dtype=np.int32)]
         return ids, before[bounds[1:]] - before[bounds[:-1]]
 
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

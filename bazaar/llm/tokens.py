@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from bazaar.llm.batches import SLICE_BYTES
 
 #: Distinct pieces remembered by a Python worker.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 #: White space, and signs that are neither white space nor part of a word.
 _WHITE, _SIGN = r"\x09-\x0D\x{85}\pZ", r"[^\x09-\x0D\x{85}\pZ\pL\pN]"

@@ -24,8 +24,8 @@ def rounded_money(value: Column) -> Column:
 
 
 def _ratio_non_negative(num: Column, den: Column, scale: int) -> Column:
-    n = (num * F.lit(10 ** scale)).cast("decimal(38,0)")
-    d = den.cast("decimal(38,0)")
+    n = (num * F.lit(10 ** (scale + 2))).cast("decimal(38,0)")
+    d = (den * F.lit(100)).cast("decimal(38,0)")  # money in whole hundredths
     twice = n * F.lit(2) + d
     quotient = (twice - F.pmod(twice, d * F.lit(2))) / (d * F.lit(2))
     return quotient / F.lit(10 ** scale)

@@ -39,11 +39,8 @@ def land_customer_extract(spark: SparkSession, tables_dir: str, ds=None, batch_i
     ds = ds or _newest_day(spark, tables_dir)
     rows = land_extract(load.tables.customer_extracts, silver.CUSTOMER_FILE_COLUMNS, ds, batch_id or str(uuid.uuid4()),
                         ingested_at or local_now(), source_name or f"customer_extracts/{ds}")
-    load.lake.replace("raw_customers", rows)
-    out = load.lake.read("raw_customers")
-    if out.isEmpty():
-        raise FileNotFoundError(f"no customer file for {ds}")
-    return out
+    load.lake.replace("raw_customers", rows, required=f"no customer file for {ds}")
+    return load.lake.read("raw_customers")
 
 
 def land_product_extract(spark: SparkSession, tables_dir: str, ds=None, batch_id=None, ingested_at=None,
@@ -53,11 +50,8 @@ def land_product_extract(spark: SparkSession, tables_dir: str, ds=None, batch_id
     ds = ds or _newest_day(spark, tables_dir)
     rows = land_extract(load.tables.product_extracts, silver.PRODUCT_FILE_COLUMNS, ds, batch_id or str(uuid.uuid4()),
                         ingested_at or local_now(), source_name or f"product_extracts/{ds}")
-    load.lake.replace("raw_products", rows)
-    out = load.lake.read("raw_products")
-    if out.isEmpty():
-        raise FileNotFoundError(f"no product file for {ds}")
-    return out
+    load.lake.replace("raw_products", rows, required=f"no product file for {ds}")
+    return load.lake.read("raw_products")
 
 
 def land_fx_rates(spark: SparkSession, tables_dir: str, batch_id=None, ingested_at=None) -> DataFrame:
@@ -247,4 +241,5 @@ def rejected_order_lines_table(spark: SparkSession, tables_dir: str) -> DataFram
     lake = Lake(spark, new_work_dir(spark, "quarantine"))
     rejected = silver.rejected_order_lines(RetailTables(spark, tables_dir).order_lines)
     lake.replace("rejected_order_lines", rejected, "order_day")
-    return lake.read("rejected_order_lines").select(*rejected.columns)
+    stored = lake.read("rejected_order_lines")
+    return stored.select(*(stored[f.name].cast(f.dataType).alias(f.name) for f in rejected.schema))

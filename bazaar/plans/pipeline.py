@@ -186,11 +186,8 @@ class DailyLoad:
                                     f"product_extracts/{ds}")
             else:
                 raise ValueError(f"no csv source {spec.source!r}")
-            lake.replace(spec.target_table, rows)
-            n = lake.read(spec.target_table).count()
-            if n == 0:
-                raise FileNotFoundError(f"no {spec.source} file for {ds}")
-            return n
+            lake.replace(spec.target_table, rows, required=f"no {spec.source} file for {ds}")
+            return lake.read(spec.target_table).count()
         new = export_rows_of_days(t.order_exports, days, batch_id, at)
         staged = with_order_date(new)
         # a day with new rows is replaced; a day without any keeps its rows
@@ -201,7 +198,7 @@ class DailyLoad:
         rates = self.tables.rates.select(
             F.lit(batch_id).alias("_batch_id"), wall_clock(at).alias("_ingested_at"),
             "_source_name", "currency_code", "rate_from_azn", "rate_to_azn")
-        self.lake.replace(table, rates)
+        self.lake.replace(table, rates, required="the newest rates response holds no rate")
         return self.lake.read(table).count()
 
     def run(self, start, end=None) -> DataFrame:

@@ -42,20 +42,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread_small_input(df: DataFrame, *by: str) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A large input already splits into many more partitions than there are
-    cores and is returned as is. A small file written as one or two row groups
-    is read by one or two tasks, which would then do all the per-row parsing
-    and hashing alone; such an input is first hash-partitioned over the cores
-    on `by` (a high-cardinality column; hashing needs no sort and is
-    deterministic when a task is retried)."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the planner's split
-        return df
-    if partitions < cores:
-        return df.repartition(cores, *by) if by else df.repartition(cores)
-    return df
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder, on any file system Spark can reach."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

@@ -23,6 +23,7 @@ task ever holds a whole large day.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()  # tables written through this object
 
     # -- file system ----------------------------------------------------------
     def _fs_path(self, path: str):
@@ -89,14 +91,38 @@ class Lake:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
-        """Full overwrite of a table (the frame must not read the table itself)."""
-        if not partition_by:
-            df.write.mode("overwrite").parquet(self.path(name))
-            return
-        with self._file_sized():
-            df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(
-                self.path(name))
+    def replace(self, name: str, df: DataFrame, partition_by: str | None = None, required: str | None = None) -> None:
+        """Put a new table in place of the old one, once it is written in full.
+
+        A failing write, or a frame without rows where `required` says what is then
+        missing, leaves the old table as it was. An old table that this object did
+        not write itself is kept under `_replaced`."""
+        label = f"{name}-{uuid.uuid4().hex[:12]}"
+        staged, replaced = f"{self.root}/_staged/{label}", f"{self.root}/_replaced/{label}"
+        if partition_by:
+            with self._file_sized():
+                df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(staged)
+            if not any(c.startswith(f"{partition_by}=") for c in self._children(staged)):
+                # one file without rows, so that the empty table has a schema
+                self.spark.createDataFrame([], df.drop(partition_by).schema).coalesce(1).write.parquet(
+                    f"{staged}/{partition_by}=__HIVE_DEFAULT_PARTITION__")
+        else:
+            df.write.parquet(staged)
+        if required and self.spark.read.parquet(staged).isEmpty():
+            raise FileNotFoundError(required)
+        fs, new = self._fs_path(staged)
+        _, current = self._fs_path(self.path(name))
+        if fs.exists(current):
+            _, old = self._fs_path(replaced)
+            fs.mkdirs(old.getParent())
+            fs.rename(current, old)
+            fs.rename(new, current)
+            if name in self._made:
+                fs.delete(old, True)
+        else:
+            fs.rename(new, current)
+        self._made.add(name)
+        self.spark.catalog.refreshByPath(self.path(name))
 
     def _write_days(self, name: str, df: DataFrame, mode: str) -> None:
         with self._file_sized():

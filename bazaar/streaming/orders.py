@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bazaar.functions.cleaning import day_text
 from bazaar.functions.money import line_value, revenue_sum
 from bazaar.plans import gold, profiling, silver
-from bazaar.session import materialize
+from bazaar.session import is_folder, materialize
 from bazaar.sinks.lake import DAY, FACT, SILVER_ORDERS, Lake
 from bazaar.sources import exports as X
 
@@ -34,8 +34,8 @@ DAY_ORDERS = "day_orders"
 
 @dataclass(frozen=True)
 class FileSource:
-    """A folder of arriving files; `pattern` selects file names and
-    `files_per_batch` bounds how many new files one micro-batch takes."""
+    """A folder of arriving files; `pattern` selects file names, or names a folder
+    of part files within it, and `files_per_batch` bounds how many new files one micro-batch takes."""
     folder: str
     pattern: str | None = None
     files_per_batch: int | None = None
@@ -43,11 +43,14 @@ class FileSource:
 
 def _file_stream(spark: SparkSession, schema: str, source: FileSource) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if source.pattern:
+    folder = source.folder
+    if source.pattern and is_folder(spark, f"{folder}/{source.pattern}"):
+        folder = f"{folder}/{source.pattern}"
+    elif source.pattern:
         reader = reader.option("pathGlobFilter", source.pattern)
     if source.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", source.files_per_batch)
-    return reader.parquet(source.folder)
+    return reader.parquet(folder)
 
 
 def export_stream(spark: SparkSession, source: FileSource) -> DataFrame:

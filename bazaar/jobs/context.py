@@ -57,6 +57,10 @@ class RetailTables:
     def order_exports(self) -> DataFrame:
         return self.raw("order_exports")
 
+    @cached_property
+    def order_reexports(self) -> DataFrame:
+        return self.raw("order_reexports")
+
     @cached_property
     def customer_extracts(self) -> DataFrame:
         return self.raw("customer_extracts")

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.jobs.context import RetailTables
-from bazaar.plans import checks, gold, history, silver
+from bazaar.plans import checks, deliveries, gold, history, reports, silver
 from bazaar.plans.pipeline import (
-    DEFAULT_SPECS, RATES_TABLE, RAW_ORDER_COLUMNS, DailyLoad, LandingSpec, check_specs, export_rows_of_days,
+    DEFAULT_SPECS, RATES_TABLE, RAW_ORDER_COLUMNS, DailyLoad, LandingSpec, check_specs, days_between,
+    days_with_orders, export_rows_of_days,
     land_extract, local_now, stamped, wall_clock, with_order_date,
 )
 from bazaar.sinks.lake import DAY, FACT, RAW_ORDERS, SILVER_ORDERS, Lake
@@ -136,6 +137,16 @@ def fact_order_items_all_table(spark: SparkSession, tables_dir: str) -> DataFram
     return lake.read(FACT).select(*gold.FACT_COLUMNS)
 
 
+def fact_newest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the fact from each order's newest delivery only, so that a corrected order
+    does not count once more, and write it partitioned by order date."""
+    t = RetailTables(spark, tables_dir)
+    lake = Lake(spark, new_work_dir(spark, "fact-newest"))
+    items = deliveries.newest_items(t.order_lines, t.order_exports, t.order_reexports)
+    lake.replace(FACT, gold.fact_order_items(items, t.rates, "delivered_in"), DAY)
+    return lake.read(FACT).select(*gold.FACT_COLUMNS, "delivered_in")
+
+
 def silver_orders_day(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
     """Clean day ds's raw order items and upsert them into the clean order table
     (holding every day's clean items before the run); returns the day's batch."""
@@ -183,6 +194,36 @@ def backfill_range(spark: SparkSession, tables_dir: str, start=None, end=None) -
     return load.run(start, end).select(*gold.FACT_COLUMNS)
 
 
+def lake_daily_reports(spark: SparkSession, tables_dir: str, start="2026-01-01", end="2026-01-05",
+                       lake_root: str | None = None) -> DataFrame:
+    """Run days in turn on one lake and report monthly revenue from its stored fact after
+    each; `lake_root` names a lake that an earlier call left, else a new one is made.
+
+    A day's report is written once, so later runs leave it as it is."""
+    load = DailyLoad(spark, tables_dir, lake_root or new_work_dir(spark, "daily-reports"))
+    lake, name = load.lake, "monthly_revenue_reports"
+    for day in days_between(start, end):
+        if day in lake.history_versions(name):
+            continue
+        load.run(day)
+        wide = gold.fact_with_current_dims(lake.read(FACT), lake.read("dim_customer"), lake.read("dim_product"))
+        lake.write_history(name, day, reports.monthly_revenue(wide))
+    return lake.read(name).where(F.col("as_of").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))).select(
+        F.col("as_of").cast("date").alias("run_date"), "order_month", "category", "country_code", "total_revenue_azn", "total_orders")
+
+
+def reload_corrected_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After a backfill, run those of its days again for which later export files bring
+    orders; returns the fact rows of these days and whether the reload added them."""
+    load = _load(spark, tables_dir, "reload")
+    start, end = str(_first_day(spark, tables_dir)), str(_newest_day(spark, tables_dir))
+    load.adopt_existing(history_before=start)
+    load.run(start, end)
+    late = load.tables.order_reexports
+    days = days_with_orders(late, days_between(start, end))
+    return load.reload(days, load.tables.order_exports.unionByName(late)).select(*gold.FACT_COLUMNS, "added")
+
+
 def _history_step(spark, tables_dir, ds, label, name, by_day_attr, replay, step):
     """Store the history of the extract days before ds, then apply day ds's
     snapshot step to it and store the result as version ds."""

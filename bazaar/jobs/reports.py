@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.jobs.context import RetailTables
-from bazaar.plans import gold, reports
+from bazaar.plans import deliveries, gold, reports
+from bazaar.sources.rates import fx_rate_history
 
 
 def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,6 +19,23 @@ def monthly_revenue_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_revenue(RetailTables(spark, tables_dir).fact_as_of)
 
 
+def category_country_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, the share of AZN revenue of each current category within each current country."""
+    return reports.category_country_mix(reports.monthly_revenue(RetailTables(spark, tables_dir).fact_current))
+
+
+def rate_drift_impact(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Monthly revenue per currency at the rates of each order day against the newest rates."""
+    t = RetailTables(spark, tables_dir)
+    return reports.rate_drift_impact(t.fact, fx_rate_history(t.fx_payloads), start, end)
+
+
+def order_item_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items whose status or price a later export corrected, with old and new values."""
+    t = RetailTables(spark, tables_dir)
+    return deliveries.item_corrections(t.order_lines, t.order_exports, t.order_reexports)
+
+
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten customers with the highest AZN spend, with current name and country and order count."""
     t = RetailTables(spark, tables_dir)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.cleaning import MONEY
@@ -40,6 +40,23 @@ def convert_currency(items: DataFrame, rates: DataFrame, base: str = "AZN") -> D
     ).drop("_rate")
 
 
+def convert_at_day_rates(fact: DataFrame, rate_history: DataFrame, base: str = "AZN") -> DataFrame:
+    """Adds day_price_azn: the original price converted like `convert_currency`, at the last
+    rate fetched on or before the order date; NULL when there was none yet."""
+    later = Window.partitionBy("_code").orderBy("_from")
+    daily = (
+        rate_history.groupBy(F.col("currency_code").alias("_code"), F.col("fetched_at").cast("date").alias("_from"))
+        .agg(F.max(F.struct("fetched_at", "rate_to_azn"))["rate_to_azn"].alias("_rate"))
+        .withColumn("_to", F.lead("_from").over(later))
+    )
+    r = broadcast_if_within(daily, MAX_BROADCAST_RATES)
+    valid = (F.col("currency_code") == F.col("_code")) & (F.col("_from") <= F.col("order_date")) & (
+        F.col("_to").isNull() | (F.col("order_date") < F.col("_to")))
+    converted = F.when(F.col("currency_code") == F.lit(base), F.col("original_unit_price")).otherwise(
+        F.round(F.col("original_unit_price") * F.col("_rate"), 2))
+    return fact.join(r, valid, "left").withColumn("day_price_azn", converted.cast(MONEY)).drop("_code", "_from", "_to", "_rate")
+
+
 def join_current(fact: DataFrame, dim: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     """Left join to the current version of a dimension; unmatched rows keep NULLs."""
     current = dim.where(F.col("is_current")).select(key, *cols)

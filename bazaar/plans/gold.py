@@ -15,12 +15,12 @@ CUSTOMER_ATTRS = ("customer_sk", "customer_name", "country_code", "customer_segm
 PRODUCT_ATTRS = ("product_sk", "product_name", "category")
 
 
-def fact_order_items(silver: DataFrame, rates: DataFrame) -> DataFrame:
-    """Clean items with prices converted to AZN; natural keys only."""
+def fact_order_items(silver: DataFrame, rates: DataFrame, *extra: str) -> DataFrame:
+    """Clean items with prices converted to AZN; natural keys only, and any `extra` columns."""
     return (
         convert_currency(silver, rates)
         .withColumnRenamed("unit_price", "original_unit_price")
-        .select(*FACT_COLUMNS)
+        .select(*FACT_COLUMNS, *extra)
     )
 
 

@@ -28,6 +28,7 @@ from bazaar.jobs.context import RetailTables
 from bazaar.operators.scd2 import scd2_replay
 from bazaar.plans import checks, gold, history, silver
 from bazaar.sinks.lake import DAY, FACT, RAW_ORDERS, SILVER_ORDERS, Lake
+from bazaar.session import materialize
 from bazaar.sources import exports as X
 from bazaar.sources import rates as R
 
@@ -99,6 +100,12 @@ def export_rows_of_days(exports: DataFrame, days, batch_id, ingested_at) -> Data
                    batch_id, ingested_at, F.col("_src")).drop("_src")
 
 
+def days_with_orders(exports: DataFrame, days) -> list[str]:
+    """Those of `days` for which the export files hold an order."""
+    found = X.export_orders(exports).select(day_text("order_ts").alias("day")).where(F.col("day").isin(days)).distinct()
+    return sorted(r.day for r in found.collect())
+
+
 def with_order_date(raw: DataFrame) -> DataFrame:
     return raw.withColumn(DAY, day_text("order_ts").cast("date"))
 
@@ -209,6 +216,19 @@ class DailyLoad:
             self._run_days(pending)
         return self.lake.read_days(FACT, days)
 
+    def reload(self, days, exports: DataFrame) -> DataFrame:
+        """Run the order steps of finished days again from `exports`; other days stay
+        untouched. Returns the fact rows of `days`; `added` marks keys that are new."""
+        lake, run_ts = self.lake, dt.datetime.now(dt.timezone.utc)
+        known = materialize(lake.read_days(FACT, days).select("order_item_key"))
+        lake.replace_days(RAW_ORDERS, with_order_date(export_rows_of_days(exports, days, str(uuid.uuid4()), local_now())))
+        clean = silver.silver_orders(lake.read_days(RAW_ORDERS, days).drop(DAY))
+        lake.upsert_days(SILVER_ORDERS, stamped(clean, "_ingested_silver", run_ts), "order_item_key", days)
+        fact = gold.fact_order_items(clean, lake.read(RATES_TABLE))
+        lake.upsert_days(FACT, stamped(fact, "_ingested_gold", run_ts), "order_item_key", days)
+        return lake.read_days(FACT, days).join(known.withColumn("_known", F.lit(True)), "order_item_key", "left").withColumn(
+            "added", F.col("_known").isNull()).drop("_known")
+
     def _run_days(self, days) -> None:
         t, lake = self.tables, self.lake
         run_ts = dt.datetime.now(dt.timezone.utc)

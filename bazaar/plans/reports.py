@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.cleaning import REVENUE, month_of
 from bazaar.functions.money import line_value, percent, revenue_sum, rounded_ratio
+from bazaar.operators.joins import convert_at_day_rates
 
 CLOSED_STATUSES = ("CANCELLED", "REFUNDED")
 
@@ -25,6 +26,31 @@ def monthly_revenue(wide: DataFrame) -> DataFrame:
     )
 
 
+def category_country_mix(monthly: DataFrame) -> DataFrame:
+    """Each category's share of its country's AZN revenue in a month, from `monthly_revenue`."""
+    country = Window.partitionBy("order_month", "country_code")
+    revenue = F.col("total_revenue_azn")
+    return monthly.select(
+        "order_month", "country_code", "category", revenue.alias("revenue_azn"),
+        F.sum(revenue).over(country).cast(REVENUE).alias("country_revenue_azn"),
+    ).withColumn("share_pct", percent(F.col("revenue_azn"), F.col("country_revenue_azn")))
+
+
+def rate_drift_impact(fact: DataFrame, rate_history: DataFrame, start=None, end=None) -> DataFrame:
+    """Monthly revenue per currency at the rates valid on each order day and at the newest
+    rates, over the items that both can price; start and end bound the order dates."""
+    if start is not None:
+        fact = fact.where(F.col("order_date") >= F.lit(str(start)).cast("date"))
+    if end is not None:
+        fact = fact.where(F.col("order_date") <= F.lit(str(end)).cast("date"))
+    priced = convert_at_day_rates(fact, rate_history)
+    both = F.col("unit_price_azn").isNotNull() & F.col("day_price_azn").isNotNull()
+    day, newest = (revenue_sum(F.when(both, line_value(price=p))) for p in ("day_price_azn", "unit_price_azn"))
+    return priced.groupBy(month_of("order_ts").alias("order_month"), "currency_code").agg(
+        F.count_if(both).alias("items"), day.alias("revenue_day_rates_azn"), newest.alias("revenue_newest_rates_azn"),
+        (newest - day).cast(REVENUE).alias("drift_azn"), F.count_if(~both).alias("unpriced_items"))
+
+
 def top_customers(fact: DataFrame, dim_customer: DataFrame, k: int = 10) -> DataFrame:
     """The k biggest spenders. Spend is aggregated per customer before the join to
     the dimension, so a customer holding many items is a single row there."""

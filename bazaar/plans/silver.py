@@ -152,18 +152,22 @@ def keyed_items(lines: DataFrame, *extra: str) -> DataFrame:
 def silver_orders(lines: DataFrame, ds=None) -> DataFrame:
     """Clean order items, one row per order_item_key.
 
-    Rows that share a key can differ only in a missing and a blank status; the
-    blank one stays. Rows are hash-partitioned by order_id first: that
+    Rows are hash-partitioned by order_id first: that
     distribution satisfies the de-duplication (order_id is one of its keys) and
     every later per-order aggregate (order totals, distinct orders per group), so those need no
     shuffle of their own. Orders are small groups, so this never skews.
     """
     rows = lines if ds is None else lines_of_day(lines, ds)
-    items = keyed_items(rows).select(*ORDER_COLUMNS).repartition("order_id")
+    return one_row_per_key(keyed_items(rows).select(*ORDER_COLUMNS).repartition("order_id"))
+
+
+def one_row_per_key(items: DataFrame, *extra: str) -> DataFrame:
+    """Clean items without repeats. Rows that share a key can differ only in a missing and
+    a blank status; the blank one stays."""
     status = F.coalesce("order_status", F.lit("")).alias("_status")
-    merged = items.groupBy(*(c for c in ORDER_COLUMNS if c != "order_status"), status).agg(
+    merged = items.groupBy(*(c for c in ORDER_COLUMNS if c != "order_status"), *extra, status).agg(
         F.max(F.col("order_status").isNotNull()).alias("_present"))
-    return merged.withColumn("order_status", F.when(F.col("_present"), F.col("_status"))).select(*ORDER_COLUMNS)
+    return merged.withColumn("order_status", F.when(F.col("_present"), F.col("_status"))).select(*ORDER_COLUMNS, *extra)
 
 
 def rejected_order_lines(lines: DataFrame) -> DataFrame:

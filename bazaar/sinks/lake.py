@@ -209,6 +209,6 @@ class Lake:
         """The saved pre-run rows of `days` for an order table; an empty frame shaped
         like `schema_of` when the table held none."""
         path = f"{self._prior_dir(days)}/{name}"
-        if self._exists(f"{path}/_SUCCESS"):
+        if any(c.startswith(f"{DAY}=") for c in self._children(path)):
             return self.spark.read.parquet(path)
         return None if schema_of is None else schema_of.limit(0)

@@ -87,7 +87,7 @@ def with_page_chain(exports: DataFrame) -> DataFrame:
 
 
 def reached_pages(exports: DataFrame, strict: bool = True) -> DataFrame:
-    """One row per reached page: export_file, exported_at, page, data.
+    """One row per reached page: export_file, exported_at, page, its place on the page chain, data.
 
     strict: a broken or looping chain fails the job.
     """
@@ -101,8 +101,9 @@ def reached_pages(exports: DataFrame, strict: bool = True) -> DataFrame:
         )
     reached = F.filter("canon", lambda p: F.array_contains(F.col("chain.visited"), p["page"]))
     return (
-        chained.select("export_file", "exported_at", F.explode(reached).alias("p"))
-        .select("export_file", "exported_at", F.col("p.page").alias("page"), F.col("p.data").alias("data"))
+        chained.select("export_file", "exported_at", "chain.visited", F.explode(reached).alias("p"))
+        .select("export_file", "exported_at", F.col("p.page").alias("page"),
+                F.array_position("visited", F.col("p.page")).alias("page_place"), F.col("p.data").alias("data"))
     )
 
 
@@ -119,6 +120,18 @@ def export_orders(exports: DataFrame, strict: bool = True, skip_null_ts: bool =
     return orders
 
 
+def delivered_items(exports: DataFrame) -> DataFrame:
+    """One row per item of every reached order with a time, and where the file delivers the
+    order: the page's place on its chain and the order's place on the page."""
+    orders = (
+        reached_pages(exports)
+        .select("export_file", "exported_at", "page_place", F.posexplode("data").alias("order_place", "o"))
+        .select("export_file", "exported_at", "page_place", "order_place",
+                *[F.col(f"o.{c}").alias(c) for c in ORDER_FIELDS], F.col("o.items").alias("items"))
+    )
+    return flatten_items(orders.where(F.col("order_ts").isNotNull()))
+
+
 def flatten_items(orders: DataFrame) -> DataFrame:
     """One row per item with the order fields repeated. NULL items give no row; an
     empty list gives one row with NULL item fields."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = ("order_lines", "order_exports", "customer_extracts", "product_extracts", "fx_payloads")
+RAW_TABLES = ("order_lines", "order_exports", "order_reexports", "customer_extracts", "product_extracts", "fx_payloads")
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bazaar.functions.cleaning import day_text
 from bazaar.functions.money import line_value, revenue_sum
 from bazaar.plans import gold, profiling, silver
-from bazaar.session import is_folder, materialize
+from bazaar.session import is_folder
 from bazaar.sinks.lake import DAY, FACT, SILVER_ORDERS, Lake
 from bazaar.sources import exports as X
 
@@ -29,7 +29,6 @@ ORDER_LINES_SCHEMA = (
     "order_ts string, status string, currency string, product_id string, quantity string, unit_price string"
 )
 DAILY_REVENUE = "daily_revenue"
-DAY_ORDERS = "day_orders"
 
 
 @dataclass(frozen=True)
@@ -66,15 +65,15 @@ def _touched_days(batch: DataFrame) -> list:
     return [r[0] for r in batch.select(DAY).distinct().collect()]
 
 
-def upsert_clean_items(lake: Lake, items: DataFrame) -> DataFrame:
-    """Clean raw items (no day filter) and upsert them by key; returns the rows
-    that were new. A key fixes every clean column, so the upsert only appends
+def upsert_clean_items(lake: Lake, items: DataFrame) -> list:
+    """Clean raw items (no day filter) and upsert them by key; returns the days they
+    belong to. A key fixes every clean column, so the upsert only appends
     keys the table does not hold yet."""
     batch = silver.silver_orders(items)
     days = _touched_days(batch)
-    if not days:
-        return batch.limit(0)
-    return lake.insert_new_keys(SILVER_ORDERS, batch, "order_item_key", days)
+    if days:
+        lake.insert_new_keys(SILVER_ORDERS, batch, "order_item_key", days)
+    return days
 
 
 def _run(query: StreamingQuery) -> None:
@@ -112,34 +111,17 @@ def order_lines_to_fact(spark: SparkSession, lines_source: FileSource, rates: Da
 
 def daily_revenue_from_exports(spark: SparkSession, exports_source: FileSource, rates: DataFrame, lake: Lake,
                                checkpoint: str) -> DataFrame:
-    """Keep daily AZN revenue current from deltas. Each batch appends the item
-    keys not seen before and the (day, order) pairs not seen before; item and
-    revenue sums and the distinct-order count of a day then grow by exactly
-    those new rows, so an item key seen in several files counts once and only
-    the one-row-per-day revenue table is rewritten for the touched days."""
+    """Keep daily AZN revenue current. Each batch adds its items to the clean order table,
+    where an item key counts once, and sums the days it touches anew from there. A batch
+    that is replayed after a stop, between its two writes too, gives the same totals."""
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        new_items = upsert_clean_items(lake, X.flatten_items(X.export_orders(batch)))
-        days = _touched_days(new_items)
+        days = upsert_clean_items(lake, X.flatten_items(X.export_orders(batch)))
         if not days:
             return
-        new_orders = lake.insert_new_keys(
-            DAY_ORDERS, new_items.select(DAY, "order_id").distinct()
-            .withColumn("_day_order", F.concat_ws("|", F.col(DAY).cast("string"), "order_id")),
-            "_day_order", days)
-        priced = gold.fact_order_items(new_items.select(*silver.ORDER_COLUMNS), rates)
-        delta = priced.groupBy(DAY).agg(
-            F.count(F.lit(1)).alias("items"), revenue_sum(line_value()).alias("revenue_azn"),
-            F.lit(0).cast("long").alias("orders"))
-        delta = delta.unionByName(new_orders.groupBy(DAY).agg(
-            F.lit(0).cast("long").alias("items"), F.lit(None).cast("decimal(38,2)").alias("revenue_azn"),
-            F.count(F.lit(1)).alias("orders")))
-        old = lake.read_days(DAILY_REVENUE, days)
-        if old is not None:
-            delta = delta.unionByName(old.select(DAY, "items", "revenue_azn", "orders"))
-        totals = delta.groupBy(DAY).agg(
-            F.sum("items").cast("long").alias("items"), F.sum("orders").cast("long").alias("orders"),
-            F.sum("revenue_azn").cast("decimal(38,2)").alias("revenue_azn"))
-        lake.replace_days(DAILY_REVENUE, materialize(totals))
+        stored = lake.read_days(SILVER_ORDERS, days).select(*silver.ORDER_COLUMNS)
+        lake.replace_days(DAILY_REVENUE, gold.fact_order_items(stored, rates).groupBy(DAY).agg(
+            F.count(F.lit(1)).alias("items"), F.count_distinct("order_id").alias("orders"),
+            revenue_sum(line_value()).alias("revenue_azn")))
 
     q = (export_stream(spark, exports_source).writeStream.foreachBatch(apply)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

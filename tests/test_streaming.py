@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from bazaar.jobs.context import RetailTables
@@ -55,6 +57,27 @@ def test_export_streams_match_batch_across_restart(spark, sf01):
     assert rows(late) == rows(profiling.late_export_orders(t.order_exports))
 
 
+class StoppingLake(Lake):
+    """Fails before the revenue of a batch is written, for the test."""
+
+    def replace_days(self, name, df):
+        if name == orders.DAILY_REVENUE:
+            raise RuntimeError("stopped for the test")
+        super().replace_days(name, df)
+
+
+def test_revenue_after_a_stop_between_two_writes(spark, sf001):
+    t = RetailTables(spark, sf001)
+    work = tempfile.mkdtemp(prefix="bazaar-stream-")
+    src = FileSource(sf001, "order_exports.parquet")
+    with pytest.raises(Exception, match="stopped for the test"):
+        orders.daily_revenue_from_exports(spark, src, t.rates, StoppingLake(spark, f"{work}/lake"), f"{work}/ck")
+    got = orders.daily_revenue_from_exports(spark, src, t.rates, Lake(spark, f"{work}/lake"), f"{work}/ck")
+    items = silver.silver_orders(X.flatten_items(X.export_orders(t.order_exports)))
+    want = reports.daily_revenue(gold.fact_order_items(items, t.rates)).select("order_date", "items", "orders", "revenue_azn")
+    assert rows(got) == rows(want)
+
+
 def test_order_line_streams_match_batch(spark, sf01):
     t = RetailTables(spark, sf01)
     work = tempfile.mkdtemp(prefix="bazaar-stream-")

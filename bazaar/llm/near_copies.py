@@ -11,7 +11,9 @@ documents share come last.
    collapses into few groups without comparing all its pairs.
 2. Matrix: each group's union of tokens, one row per token and group.
 3. Bound: a document's overlap with a group's union limits its overlap with any member.
-   Only groups that could hold a linked document are opened and compared exactly.
+   Only groups that could hold a linked document are opened. An opened group is searched
+   through an index of its members' shingles, in blocks of a bounded size, and one link
+   to each document is enough, since a group hangs together already.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ FILTER_BITS = 26
 #: others; tokens that only a few documents have are left to the exact step. None of this
 #: changes the result.
 TURNS, DRAWN, FEW = 2, 4, 8
+#: Shingles of a group's members, or of the documents that ask for it, in one block.
+BLOCK = 1 << 17
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -137,6 +141,58 @@ def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def searches(opened: DataFrame, members: DataFrame) -> DataFrame:
+    """Who meets whom: `opened` (doc_id, n, group) asks for links to the `members`
+    (doc_id, n, group) of its groups. Both sides of a group are dealt into blocks of about
+    `BLOCK` shingles; a *meeting* holds one block of each side, so every two of them meet once.
+    Gives doc_id, n, asks and meeting."""
+    blocks = F.ceil(F.sum("n") / BLOCK).cast("int")
+    asking = opened.groupBy("group").agg(blocks.alias("asking_blocks"))
+    sides = members.join(asking, "group", "left_semi").groupBy("group").agg(blocks.alias("held_blocks")).join(asking, "group")
+
+    def dealt(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+        place = F.pmod(F.xxhash64("doc_id"), F.col(f"{own}_blocks")).cast("int")
+        met = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
+        both = ("place", "met") if asks else ("met", "place")
+        return (rows.join(sides, "group").select("doc_id", "n", "group", place.alias("place"), met.alias("met"))
+                .select("doc_id", "n", F.lit(asks).alias("asks"), F.xxhash64("group", *both).alias("meeting")))
+
+    return dealt(opened, "asking", "held", True).unionByName(dealt(members, "held", "asking", False))
+
+
+def found_links(meetings: DataFrame, docs: DataFrame) -> DataFrame:
+    """A link (a, b) of each asking document to one document it meets, where there is one.
+    Small meetings share a task's call; their shingles are kept apart by the meeting's hash."""
+
+    def run(table: pa.Table) -> pa.Table:
+        keys, ids, asks = [], [], []
+        for batch in small_batches(table.select(["doc_id", "text", "asks", "meeting"]).combine_chunks().to_batches()):
+            shingles, ends = doc_shingles(batch.column(1), short=True)
+            meeting = batch.column(3).to_numpy().view(np.uint64)
+            keys += [np.unique(own) ^ m for own, m in zip(np.split(shingles, ends[:-1]), meeting)]
+            ids.append(batch.column(0).to_numpy())
+            asks.append(batch.column(2).to_numpy(zero_copy_only=False))
+        ids, asks, sizes = np.concatenate(ids), np.concatenate(asks), np.fromiter(map(len, keys), np.int64, len(keys))
+        held = np.flatnonzero(~asks)
+        index = np.concatenate([np.zeros(0, np.uint64), *(keys[i] for i in held)])
+        order = np.argsort(index)
+        index, holder = index[order], np.repeat(np.arange(len(held)), sizes[held])[order]
+        pairs = []
+        for i in np.flatnonzero(asks):
+            first = np.searchsorted(index, keys[i])
+            n = np.searchsorted(index, keys[i], "right") - first
+            shared = np.bincount(holder[np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())], minlength=len(held))
+            near = held[(shared > 0) & (100 * shared >= 80 * (sizes[i] + sizes[held] - shared))]
+            if len(near):
+                pairs.append((ids[i], ids[near].min()))
+        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+    calls = max(1, -(-(meetings.agg(F.sum("n")).first()[0] or 0) // BLOCK))
+    return (meetings.join(_only(_texts(docs), meetings), "doc_id").withColumn("call", F.pmod("meeting", F.lit(calls)))
+            .groupBy("call").applyInArrow(run, "a long, b long"))
+
+
 def near_copies(docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, n_shingles and component_id: the least doc_id reachable by links, for every
     row of `docs` (doc_id, text; read several times). Texts without words, and null ones,
@@ -164,20 +220,21 @@ def near_copies(docs: DataFrame, folder: str) -> DataFrame:
         tried = drawn.withColumn("place", best).where(F.col("place") <= DRAWN).select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
         links.append(stored(linked(stored(tried.distinct(), f"tried_{turn}"), docs), f"links_{turn}"))
         groups = connected_components(reduce(DataFrame.union, links)).withColumnRenamed("node", "doc_id")
-        grouped = stored(entries.join(groups, "doc_id", "left").select("doc_id", "n", "token", "documents", "typical", F.coalesce("component", "doc_id").alias("group")), f"grouped_{turn}")
-
-    matrix = grouped.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    query = grouped.select("doc_id", "n", "token", F.col("group").alias("own"))
-    overlap = (query.join(matrix, "token").where("own <> group and 5 * most >= 4 * n and 4 * least <= 5 * n")
-               .groupBy("doc_id", "n", "own", "group").agg(F.count("*").alias("overlap"), F.min("least").alias("least"), F.max("most").alias("most")))
+        groups = groups.join(groups.groupBy("component").agg(F.count("*").alias("peers")), "component")
+        grouped = stored(entries.join(groups, "doc_id", "left").select(
+            "doc_id", "n", "token", "documents", "typical", F.coalesce("component", "doc_id").alias("group"), F.coalesce("peers", F.lit(1)).alias("peers")), f"grouped_{turn}")
+
+    # The documents of the smaller group ask for the larger one, never the other way round.
+    matrix = grouped.groupBy("token", "group", "peers").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    query = grouped.select("doc_id", "n", "token", F.struct("peers", "group").alias("own"))
+    overlap = (query.join(matrix, "token").where("own < struct(peers, group) and 5 * most >= 4 * n and 4 * least <= 5 * n")
+               .groupBy("doc_id", "n", "group").agg(F.count("*").alias("overlap"), F.min("least").alias("least"), F.max("most").alias("most")))
     # A link needs 4/9 of both sizes in common, of which 4/5 of the larger set may lie beyond the tokens.
     low, high = F.greatest("least", F.col("n") * 0.8), F.least("most", F.col("n") * 1.25)
     needed = F.least(*((F.col("n") + m) * (4 / 9) - F.greatest(F.col("n"), m) * 0.8 for m in (low, high)))
-    opened = overlap.where(F.col("overlap") >= needed - 1).select("doc_id", "n", "own", "group")
-    members = grouped.select(F.col("doc_id").alias("member"), F.col("n").alias("size"), "group").distinct()
-    pairs = (opened.join(members, "group").where("5 * size >= 4 * n and 4 * size <= 5 * n")
-             .select(F.greatest("doc_id", "member").alias("a"), F.least("doc_id", "member").alias("b")).distinct())
-    more = stored(linked(stored(pairs, "pairs"), docs), "more_links")
+    opened = stored(overlap.where(F.col("overlap") >= needed - 1).select("doc_id", "n", "group"), "opened")
+    meetings = stored(searches(opened, grouped.select("doc_id", "n", "group").distinct()), "meetings")
+    more = stored(found_links(meetings, docs), "more_links")
 
     components = connected_components(reduce(DataFrame.union, [*links, more])).select(F.col("node").alias("first_id"), "component")
     named = first.select("digest", F.col("doc_id").alias("first_id")).join(components, "first_id", "left")

@@ -19,7 +19,6 @@ documents share come last.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -210,7 +209,7 @@ def near_copies(docs: DataFrame, folder: str) -> DataFrame:
                      .withColumn("documents", F.count("*").over(same_token)).where("documents > 1")
                      .withColumn("typical", F.round(F.count("*").over(Window.partitionBy("doc_id")) / F.col("n"), 2)), "entries")
 
-    grouped, links = entries.withColumn("group", F.col("doc_id")), []
+    grouped, groups = entries.withColumn("group", F.col("doc_id")), spark.createDataFrame([], "node long, component long")
     for turn in range(TURNS):
         # Copies with few changes of their own are the most likely to link with many others.
         draw = F.max(F.struct("typical", F.xxhash64("token", "doc_id", F.lit(turn)).alias("by"), "doc_id", "group")).over(same_token)
@@ -218,10 +217,10 @@ def near_copies(docs: DataFrame, folder: str) -> DataFrame:
                  .groupBy("doc_id", F.col("drawn.doc_id").alias("other")).agg(F.count("*").alias("shared")))
         best = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("shared"), F.xxhash64("doc_id", "other")))
         tried = drawn.withColumn("place", best).where(F.col("place") <= DRAWN).select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
-        links.append(stored(linked(stored(tried.distinct(), f"tried_{turn}"), docs), f"links_{turn}"))
-        groups = connected_components(reduce(DataFrame.union, links)).withColumnRenamed("node", "doc_id")
-        groups = groups.join(groups.groupBy("component").agg(F.count("*").alias("peers")), "component")
-        grouped = stored(entries.join(groups, "doc_id", "left").select(
+        links = stored(linked(stored(tried.distinct(), f"tried_{turn}"), docs), f"links_{turn}")
+        groups = connected_components(links.union(groups))
+        peers = groups.groupBy("component").agg(F.count("*").alias("peers"))
+        grouped = stored(entries.join(groups.join(peers, "component").withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
             "doc_id", "n", "token", "documents", "typical", F.coalesce("component", "doc_id").alias("group"), F.coalesce("peers", F.lit(1)).alias("peers")), f"grouped_{turn}")
 
     # The documents of the smaller group ask for the larger one, never the other way round.
@@ -236,7 +235,7 @@ def near_copies(docs: DataFrame, folder: str) -> DataFrame:
     meetings = stored(searches(opened, grouped.select("doc_id", "n", "group").distinct()), "meetings")
     more = stored(found_links(meetings, docs), "more_links")
 
-    components = connected_components(reduce(DataFrame.union, [*links, more])).select(F.col("node").alias("first_id"), "component")
+    components = connected_components(more.union(groups)).select(F.col("node").alias("first_id"), "component")
     named = first.select("digest", F.col("doc_id").alias("first_id")).join(components, "first_id", "left")
     return signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))

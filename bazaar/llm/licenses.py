@@ -1,4 +1,4 @@
-"""Licence notices in documents: fixed phrases, and lines that contain a notice's words."""
+"""Licence notices in documents: fixed phrases, and passages that contain a notice's words."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 #: Phrases that name a licence wherever their words stand in a row.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Notices whose words, in any order, make up a line's licence.
+#: Notices whose words, in any order, make up a passage's licence.
 TEMPLATES = {
     "released under the mit license": "mit",
     "licensed under the apache license version 2": "apache-2",
@@ -19,6 +19,9 @@ TEMPLATES = {
     "this work is dedicated to the public domain": "public-domain",
 }
 CONTAINMENT = 0.8
+#: Consecutive words that a wrapped notice may take, as up to a fifth of them may be others: with
+#: more room, the words of a short notice come together by chance.
+RUNS = {t: int(len(t.split()) / CONTAINMENT) for t in TEMPLATES}
 
 #: ASCII characters that are neither digits nor letters, as text is before lower-casing.
 _GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -66,7 +69,7 @@ def phrase_places(docs: DataFrame) -> DataFrame:
 
 def template_index(docs: DataFrame) -> list[tuple[str, str, list[str], int]]:
     """For each template: its text, label, distinct words from the rarest to the most
-    frequent over all documents, and how many of them a line must have."""
+    frequent over all documents, and how many of them a passage must have."""
     vocabulary = sorted({w for t in TEMPLATES for w in t.split()})
     text = F.concat(F.lit(" "), F.lower(_words(F.coalesce(F.col("text").cast("string"), F.lit("")))), F.lit(" "))
     counts = docs.select(text.alias("text")).agg(
@@ -75,40 +78,49 @@ def template_index(docs: DataFrame) -> list[tuple[str, str, list[str], int]]:
     return [(t, TEMPLATES[t], words, math.ceil(CONTAINMENT * len(words))) for t, words in ordered.items()]
 
 
-def matching_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line (from 0), label and containment for every line that has at least
-    `CONTAINMENT` of a template's distinct words.
+def matching_notices(docs: DataFrame) -> DataFrame:
+    """doc_id, label and containment for every template of which a passage has at least
+    `CONTAINMENT` of the distinct words. A passage is a line, or as many consecutive words
+    as `RUNS` states, whatever line they stand in, so that wrapped notices are found as well.
 
-    A line can only qualify if it has one of the template's rarest words, those beyond
+    A passage can only qualify if it has one of the template's rarest words, those beyond
     which too few are left (prefix); at least as many words as needed (length); and, from
     its first shared word on, enough of the template's words left (position). An index
     from rare words to templates finds the pairs, which are then compared exactly.
     """
     index = template_index(docs)
-    rare = {w for _, _, words, need in index for w in words[: len(words) - need + 1]}
+    rare = sorted({w for _, _, words, need in index for w in words[: len(words) - need + 1]})
     entries = docs.sparkSession.range(1).select(F.inline(F.array(*(
-        F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, words)).alias("words"), F.lit(need).alias("need"), F.lit(i).alias("position"), F.lit(word).alias("word"))
-        for _, label, words, need in index for i, word in enumerate(words[: len(words) - need + 1])))))
+        F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, words)).alias("words"), F.lit(need).alias("need"), F.lit(RUNS[text]).alias("run"), F.lit(i).alias("position"), F.lit(word).alias("word"))
+        for text, label, words, need in index for i, word in enumerate(words[: len(words) - need + 1])))))
     fewest = min(need for *_, need in index)
-    low = F.lower("text")
     likely = F.lit(False)
-    for word in sorted(rare):
-        likely |= F.contains(low, F.lit(word))
-    lines = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(likely).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    sets = (lines.where(likely).select("doc_id", "line", F.array_distinct(F.split(_ascii_lower(_words(F.col("text"))), " ")).alias("line_words"))
-            .where(F.size("line_words") >= fewest))
-    hits = sets.withColumn("word", F.explode(F.array_intersect("line_words", F.array(*map(F.lit, sorted(rare)))))).join(F.broadcast(entries), "word")
-    open_pairs = hits.where((F.size("line_words") >= F.col("need")) & (F.size("words") - F.col("position") >= F.col("need")))
-    shared = F.size(F.array_intersect("words", "line_words"))
-    return (open_pairs.where(shared >= F.col("need")).select("doc_id", "line", "label", (shared / F.size("words")).alias("containment"))
-            .groupBy("doc_id", "line", "label").agg(F.max("containment").alias("containment")))
+    for word in rare:
+        likely |= F.contains("spaced", F.lit(f" {word} "))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("spaced", F.concat(F.lit(" "), F.lower(_words(F.col("text"))), F.lit(" ")))
+    longest = max(RUNS.values())  # so many consecutive words lie in two neighbouring parts of that size
+    parts = texts.select("doc_id", F.when(likely, F.split("text", "\n")).alias("lines"),
+                         F.when(likely, F.regexp_extract_all(_words(F.col("text")), F.lit(f"(?:[^ ]++ ?+){{1,{longest}}}+"), F.lit(0))).alias("parts"))
+    pairs = F.zip_with("parts", F.slice("parts", 2, F.greatest(F.size("parts"), F.lit(1))), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    passages = parts.select("doc_id", F.explode_outer(F.concat(
+        F.transform("lines", lambda text: F.struct(text.alias("text"), F.lit(True).alias("is_line"))),
+        F.transform(pairs, lambda text: F.struct(text.alias("text"), F.lit(False).alias("is_line"))))).alias("p"))
+    sets = (passages.select("doc_id", "p.is_line", F.split(_ascii_lower(_words(F.col("p.text"))), " ").alias("passage"))
+            .where(F.size("passage") >= fewest))
+    hits = sets.withColumn("word", F.explode(F.array_intersect("passage", F.array(*map(F.lit, rare))))).join(F.broadcast(entries), "word")
+    open_pairs = hits.where((F.size(F.array_distinct("passage")) >= F.col("need")) & (F.size("words") - F.col("position") >= F.col("need")))
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("passage") - F.col("run"), F.lit(0)) + 1),
+                       lambda start: F.size(F.array_intersect("words", F.slice("passage", start, F.col("run")))))
+    shared = F.size(F.array_intersect("words", "passage"))
+    return (open_pairs.where(shared >= F.col("need")).withColumn("shared", F.when(F.col("is_line"), shared).otherwise(F.array_max(runs)))
+            .where(F.col("shared") >= F.col("need")).groupBy("doc_id", "label").agg(F.max(F.col("shared") / F.size("words")).alias("containment")))
 
 
 def license_labels(docs: DataFrame) -> DataFrame:
     """One row per document: the columns of `phrase_places`, base_labels and labels as
-    sorted comma-joined text, and score: 1 for a phrase, else the best line's containment."""
-    lines = matching_lines(docs).groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("containment").alias("containment"))
-    joined = phrase_places(docs).join(lines, "doc_id", "left")
+    sorted comma-joined text, and score: 1 for a phrase, else the best passage's containment."""
+    notices = matching_notices(docs).groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("containment").alias("containment"))
+    joined = phrase_places(docs).join(notices, "doc_id", "left")
     labels = F.array_union("base_labels", F.coalesce("more", F.array().cast("array<string>")))
     return joined.select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",

@@ -144,6 +144,20 @@ def test_licences(spark, empty):
     assert licenses.license_labels(empty).isEmpty()
 
 
+def test_wrapped_licence_notices(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without{}modification, are permitted"
+    gpl = "This work is licensed under the GNU{}General Public License, version 3."
+    far = " word" * 20 + " "
+    texts = [bsd.format(" "), bsd.format("\n"), "# a\n" * 40 + "# " + bsd.format("\n# ") + "\n# b" * 40, gpl.format("\n"), gpl.replace(" ", "\n").format("\r\n"),
+             gpl.format(far), gpl.format("\n" + far)]
+    texts += ["a " * n + bsd.format("\n") for n in range(0, 20, 3)]
+    rows = licenses.license_labels(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == ["bsd"] * 3 + ["gpl-3"] * 3 + [""] + ["bsd"] * (len(texts) - 7)
+    assert [r.score for r in rows] == [1.0] * 6 + [0.0] + [1.0] * (len(texts) - 7)
+    apart = spark.createDataFrame([(1, "der den mit.\nEiner im dem.\nLicensed under the Apache License, Version 2.0.")], "doc_id long, text string")
+    assert licenses.license_labels(apart).first().labels == "apache-2"
+
+
 def test_held_out_quality(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
     rows = jobs.document_quality(spark, sf01).where("held_out").join(labels, "doc_id").collect()

@@ -17,10 +17,14 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def text_digest() -> Column:
+    """The SHA-256 of the normalised column `text`; null counts as empty."""
+    return F.sha2(ascii_lower(F.coalesce(F.col("text").cast("string"), F.lit(""))).cast("binary"), 256)
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
-    """doc_id and the SHA-256 of each normalised text; null counts as empty."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select("doc_id", F.sha2(ascii_lower(text).cast("binary"), 256).alias("text_sha256"))
+    """doc_id and the digest of each text."""
+    return docs.select("doc_id", text_digest().alias("text_sha256"))
 
 
 def mark_copies(digests: DataFrame) -> DataFrame:

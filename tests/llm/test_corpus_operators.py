@@ -202,6 +202,18 @@ def test_archive_rejects_records_inside_payloads(spark, scratch, compression):
         assert (rows[i].record_type, rows[i].refers_to, rows[i].payload) == (("response", None, h or "") if first == i else ("revisit", first, ""))
 
 
+def test_pipeline_keeps_one_of_repeated_rows_and_rows_without_id(spark, sf001):
+    good = spark.read.parquet(f"{sf001}/documents.parquet").join(spark.read.parquet(f"{sf001}/labels.parquet").where("quality = 1"), "doc_id", "left_semi")
+    for stage in (corpus_pipeline.good_documents, corpus_pipeline.distinct_documents, corpus_pipeline.unlike_documents, corpus_pipeline.clean_documents):
+        good = stage(spark, good, sf001)
+    one, other, third = good.orderBy("doc_id").limit(3).collect()
+    rows = [one, one, one, {**other.asDict(), "doc_id": None}, {**other.asDict(), "doc_id": None}, {**third.asDict(), "doc_id": None}]
+    left = spark.createDataFrame([r if isinstance(r, dict) else r.asDict() for r in rows], good.schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, left, sf001)
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted([(one.doc_id, one.text), (None, other.text), (None, third.text)], key=str)
+
+
 def test_pipeline_stages_keep_document_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     left = docs

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.window import Window
 
+from bazaar.session import new_work_dir
+
 MAGIC, END = "WARC/1.0\r\n", "\r\n\r\n"
 _HEX32, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -27,20 +29,28 @@ def sha1_base32(data: Column) -> Column:
     return F.translate(F.concat(*(F.lpad(F.conv(F.substring(digest, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5))), _HEX32, _BASE32)
 
 
+def _digested(pages: DataFrame) -> DataFrame:
+    payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
+    return pages.withColumns({"payload_bytes": F.octet_length(payload).cast("long"), "payload_digest": sha1_base32(payload.cast("binary"))})
+
+
 def page_digests(pages: DataFrame) -> DataFrame:
     """page_id, payload_bytes and payload_digest of each page's html in UTF-8; null is empty."""
-    payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    return pages.select("page_id", F.octet_length(payload).cast("long").alias("payload_bytes"), sha1_base32(payload.cast("binary")).alias("payload_digest"))
+    return _digested(pages).select("page_id", "payload_bytes", "payload_digest")
 
 
 def write_archive(pages: DataFrame, digests: DataFrame, path: str, least_bytes: int = 0, compression: str = "gzip") -> None:
-    """One record per row of `pages` (page_id, url, html). Of equal payloads of at least
+    """One record per row of `pages` (page_id, url, html), also if its id is null or repeated. Of equal payloads of at least
     `least_bytes`, the page with the smallest id is a response; the others revisit it
     and hold no payload. `digests` is the stored result of `page_digests`."""
     first = (digests.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
              .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    decided = digests.join(first, "payload_digest", "left").withColumn(
-        "refers_to", F.when((F.col("payload_bytes") >= least_bytes) & (F.col("first_id") < F.col("page_id")), F.col("first_id"))).drop("first_id")
+    # Stored, its size is known: if it is small it is sent to the pages, which then stay where they are.
+    stored = new_work_dir(pages.sparkSession, "repeated-payloads")
+    first.write.parquet(stored)
+    first = pages.sparkSession.read.parquet(stored)
+    decided = _digested(pages.select("page_id", "url", "html")).join(first, "payload_digest", "left").withColumn(
+        "refers_to", F.when(~F.col("first_id").eqNullSafe(F.col("page_id")), F.col("first_id")))
     revisit = F.col("refers_to").isNotNull()
     body = F.when(revisit, "").otherwise(F.coalesce(F.col("html").cast("string"), F.lit("")))
     url = F.regexp_replace(F.coalesce(F.col("url").cast("string"), F.lit("")), r"[\x00-\x20\x7F]", "%20")
@@ -51,7 +61,7 @@ def write_archive(pages: DataFrame, digests: DataFrame, path: str, least_bytes:
               ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")), ("WARC-Payload-Length", F.col("payload_bytes").cast("string")),
               ("Content-Type", F.lit("text/html; charset=utf-8")), ("Content-Length", F.octet_length(body).cast("string"))]
     header = F.concat(F.lit(MAGIC), *(F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit("")) for name, value in fields), F.lit("\r\n"))
-    pages.select("page_id", "url", "html").join(decided, "page_id").select(F.concat(header, body)).write.options(
+    decided.select(F.concat(header, body)).write.options(
         lineSep=END, compression=compression).text(path)
 
 

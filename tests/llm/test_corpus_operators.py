@@ -202,6 +202,13 @@ def test_archive_rejects_records_inside_payloads(spark, scratch, compression):
         assert (rows[i].record_type, rows[i].refers_to, rows[i].payload) == (("response", None, h or "") if first == i else ("revisit", first, ""))
 
 
+def test_archive_has_a_record_for_every_row(spark, scratch):
+    pages = spark.createDataFrame([(None, "u", "a"), (None, "u", "b"), (1, "u", "a"), (2, "u", "c"), (2, "u", "c"), (2, "u", "d")], "page_id long, url string, html string")
+    warc.write_archive(pages, warc.page_digests(pages), scratch + "/a")
+    rows = [(r.page_id, r.refers_to, r.payload) for r in warc.read_archive(spark, scratch + "/a").collect()]
+    assert sorted(rows, key=str) == sorted([(None, 1, ""), (None, None, "b"), (1, None, "a"), (2, None, "c"), (2, None, "c"), (2, None, "d")], key=str)
+
+
 def test_pipeline_keeps_one_of_repeated_rows_and_rows_without_id(spark, sf001):
     good = spark.read.parquet(f"{sf001}/documents.parquet").join(spark.read.parquet(f"{sf001}/labels.parquet").where("quality = 1"), "doc_id", "left_semi")
     for stage in (corpus_pipeline.good_documents, corpus_pipeline.distinct_documents, corpus_pipeline.unlike_documents, corpus_pipeline.clean_documents):

@@ -28,6 +28,11 @@ class ItemIndex:
         self.item_ids = item_ids
         self.classes: dict[int, np.ndarray] = {}
         sizes = np.array([len(s) for s in self.sets], np.int64)
+        #: Items of one shingle, by that shingle; they are looked up directly.
+        self.single: dict[int, list[int]] = {}
+        for j in np.flatnonzero(sizes == 1):
+            self.single.setdefault(int(self.sets[j][0]), []).append(int(j))
+        sizes[sizes == 1] = 0
         width = SMALLEST
         while (sizes > width // 2 * (width > SMALLEST)).any():
             chosen = np.flatnonzero((sizes <= width) & (sizes > (width // 2 if width > SMALLEST else 0)))
@@ -41,17 +46,21 @@ class ItemIndex:
 
         Documents are cut into windows of twice the size class, each overlapping the next
         by half, so that an item always lies in a window of a similar size: at least a
-        fifth of their union is shared, and all hash functions miss it once in a million."""
-        if not self.classes or not len(shingles):
+        fifth of their union is shared, and all hash functions miss it once in a million.
+        An item of a single shingle would be missed more often, so it is looked up directly."""
+        if not len(shingles):
             return
-        widest = max(self.classes)
+        widest = max(self.classes, default=0)
         starts = ends - np.diff(ends, prepend=0)
         blocks = -(-np.diff(ends, prepend=0) // SMALLEST)
         doc = np.repeat(np.arange(len(ends)), blocks)
         number = np.arange(len(doc)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
         cuts = starts[doc] + number * SMALLEST
         pairs: set[tuple[int, int]] = set()
-        for h, factor in enumerate(_FACTORS):
+        if self.single:
+            for i in np.flatnonzero(np.isin(shingles, np.fromiter(self.single, np.uint64, len(self.single)))):
+                pairs |= {(int(np.searchsorted(ends, i, "right")), j) for j in self.single[int(shingles[i])]}
+        for h, factor in enumerate(_FACTORS if self.classes else ()):
             lowest, of, width = np.minimum.reduceat(shingles * factor, cuts), doc, SMALLEST
             order = number
             while width <= widest:

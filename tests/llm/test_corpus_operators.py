@@ -7,12 +7,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bazaar.llm import chat, jobs, licenses, near_copies, packing, quality, rans, sharding, token_store, warc
-from bazaar.llm.contamination import contained_items
+from bazaar.llm.contamination import ItemIndex, contained_items
+from bazaar.llm.shingles import doc_shingles
 from bazaar.llm.templates import compile_template, fold, parse
 from bazaar.llm.tokens import default_tokenizer, piece_encoder
 
@@ -123,6 +125,13 @@ def test_items_inside_documents(spark, docs, texts, empty):
     assert contained_items(empty, items).isEmpty() and contained_items(docs, items.limit(0)).isEmpty()
 
 
+def test_items_of_five_words_are_never_missed():
+    text = words(random.Random(5), 20_000)
+    items = [" ".join(text[i : i + 5]) for i in range(0, 19_000)]
+    index = ItemIndex(list(range(len(items))), items)
+    assert {j for _, j, _ in index.search(*doc_shingles(pa.array(["a b", " ".join(text)]), short=False))} == set(range(len(items)))
+
+
 def test_shards_have_nearly_equal_bytes(spark, empty):
     rows = spark.range(4_000).selectExpr("id as doc_id", "repeat('x', cast(if(id % 3 = 0, 50, id % 97) as int)) as text", "if(id % 2 = 0, 'en', null) as lang")
     measured = sharding.measured(rows)

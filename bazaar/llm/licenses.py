@@ -67,28 +67,29 @@ def phrase_places(docs: DataFrame) -> DataFrame:
                        F.greatest(*lasts).cast("long").alias("last_word"), F.array_compact(F.array(*labels)).alias("base_labels"))
 
 
-def template_index(docs: DataFrame) -> list[tuple[str, str, list[str], int]]:
-    """For each template: its text, label, distinct words from the rarest to the most
+def template_index(docs: DataFrame) -> tuple[list[str], list[tuple[str, str, list[str], int]]]:
+    """All words of the templates from the rarest to the most frequent, and for each template: its text, label, distinct words from the rarest to the most
     frequent over all documents, and how many of them a passage must have."""
     vocabulary = sorted({w for t in TEMPLATES for w in t.split()})
     text = F.concat(F.lit(" "), F.lower(_words(F.coalesce(F.col("text").cast("string"), F.lit("")))), F.lit(" "))
     counts = docs.select(text.alias("text")).agg(
         *(F.count_if(F.contains("text", F.lit(f" {w} "))).alias(w) for w in vocabulary)).first()
-    ordered = {t: sorted(set(t.split()), key=lambda w: (counts[w], w)) for t in TEMPLATES}
-    return [(t, TEMPLATES[t], words, math.ceil(CONTAINMENT * len(words))) for t, words in ordered.items()]
+    vocabulary.sort(key=lambda w: (counts[w], w))
+    ordered = {t: [w for w in vocabulary if w in t.split()] for t in TEMPLATES}
+    return vocabulary, [(t, TEMPLATES[t], words, math.ceil(CONTAINMENT * len(words))) for t, words in ordered.items()]
 
 
-def matching_notices(docs: DataFrame) -> DataFrame:
-    """doc_id, label and containment for every template of which a passage has at least
-    `CONTAINMENT` of the distinct words. A passage is a line, or as many consecutive words
+def likely_notices(docs: DataFrame) -> DataFrame:
+    """Passages and the templates that they may hold, at least one row for each pair that
+    shares `CONTAINMENT` of the template's distinct words. A passage is a line, or as many consecutive words
     as `RUNS` states, whatever line they stand in, so that wrapped notices are found as well.
 
     A passage can only qualify if it has one of the template's rarest words, those beyond
-    which too few are left (prefix); at least as many words as needed (length); and, from
-    its first shared word on, enough of the template's words left (position). An index
-    from rare words to templates finds the pairs, which are then compared exactly.
+    which too few are left (prefix); and if, from the first shared word on, the passage has
+    enough words of any template left (position). An index from rare words to templates
+    finds the pairs.
     """
-    index = template_index(docs)
+    vocabulary, index = template_index(docs)
     rare = sorted({w for _, _, words, need in index for w in words[: len(words) - need + 1]})
     entries = docs.sparkSession.range(1).select(F.inline(F.array(*(
         F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, words)).alias("words"), F.lit(need).alias("need"), F.lit(RUNS[text]).alias("run"), F.lit(i).alias("position"), F.lit(word).alias("word"))
@@ -106,13 +107,17 @@ def matching_notices(docs: DataFrame) -> DataFrame:
         F.transform("lines", lambda text: F.struct(text.alias("text"), F.lit(True).alias("is_line"))),
         F.transform(pairs, lambda text: F.struct(text.alias("text"), F.lit(False).alias("is_line"))))).alias("p"))
     sets = (passages.select("doc_id", "p.is_line", F.split(_ascii_lower(_words(F.col("p.text"))), " ").alias("passage"))
-            .where(F.size("passage") >= fewest))
-    hits = sets.withColumn("word", F.explode(F.array_intersect("passage", F.array(*map(F.lit, rare))))).join(F.broadcast(entries), "word")
-    open_pairs = hits.where((F.size(F.array_distinct("passage")) >= F.col("need")) & (F.size("words") - F.col("position") >= F.col("need")))
+            .where(F.size("passage") >= fewest).withColumn("known", F.array_intersect(F.array(*map(F.lit, vocabulary)), "passage")))
+    hits = sets.withColumn("word", F.explode(F.array_intersect("known", F.array(*map(F.lit, rare))))).join(F.broadcast(entries), "word")
+    return hits.where(F.size("known") - F.array_position("known", F.col("word")) + 1 >= F.col("need"))
+
+
+def matching_notices(docs: DataFrame) -> DataFrame:
+    """doc_id, label and containment of every template that a passage holds, compared exactly."""
     runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("passage") - F.col("run"), F.lit(0)) + 1),
                        lambda start: F.size(F.array_intersect("words", F.slice("passage", start, F.col("run")))))
     shared = F.size(F.array_intersect("words", "passage"))
-    return (open_pairs.where(shared >= F.col("need")).withColumn("shared", F.when(F.col("is_line"), shared).otherwise(F.array_max(runs)))
+    return (likely_notices(docs).where(shared >= F.col("need")).withColumn("shared", F.when(F.col("is_line"), shared).otherwise(F.array_max(runs)))
             .where(F.col("shared") >= F.col("need")).groupBy("doc_id", "label").agg(F.max(F.col("shared") / F.size("words")).alias("containment")))
 
 

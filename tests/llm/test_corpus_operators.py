@@ -175,6 +175,12 @@ def test_held_out_quality(spark, sf01):
     assert [r.predicted for r in nothing.collect()] == [1, 1]
 
 
+def test_few_notice_words_are_not_compared(spark):
+    texts = ["mit der und die von", "released under the gnu license", "a b c d e f"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.label) for r in licenses.likely_notices(docs).collect()} == {(1, "mit")}
+
+
 def test_templates_fold_constants_and_keep_to_their_values():
     assert len(fold(parse("a{{ 'b' + 'c' }}{% if 1 == 1 %}d{% else %}{{ x }}{% endif %}", {}))) == 1
     assert compile_template("{% for m in ms %}{% generation %}{{ m.a }}{% endgeneration %}{% if not last %},{% endif %}{% endfor %}")(

@@ -14,6 +14,8 @@ from bazaar.llm.batches import small_batches
 
 #: Labelled documents, and pairs of a good and a bad one, that the scores are learned from at most.
 LABELLED, PAIRS = 40_000, 200_000
+#: Places that the quantile of all labelled scores tells apart.
+RANKS = 1_000_000
 #: Score from which a document counts as good.
 CUT = 0.3
 N_FEATURES = 14
@@ -80,18 +82,17 @@ class Ranking:
 
     def score(self, features: Column) -> Column:
         """Between 0 and 1, and CUT for a document at the cut."""
-        products = F.zip_with(features, F.array(*map(F.lit, self.weights)), lambda a, b: a * b)
-        strength = F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
-        return 1 / (1 + F.exp(F.lit(self.cut) - strength) * ((1 - CUT) / CUT))
+        return 1 / (1 + F.exp(F.lit(self.cut) - strength(features, self.weights)) * ((1 - CUT) / CUT))
 
 
-def learn_ranking(good: np.ndarray, bad: np.ndarray, seed: int = 7) -> Ranking:
+def strength(features: Column, weights: list[float]) -> Column:
+    products = F.zip_with(features, F.array(*map(F.lit, weights)), lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
+
+
+def learn_weights(good: np.ndarray, bad: np.ndarray, seed: int = 7) -> list[float]:
     """Bradley-Terry strengths: weights under which good documents beat bad ones, by
-    logistic loss on the pairs' feature differences. The cut is the quantile of all
-    given documents' strengths that parts off the share of bad ones. If either kind is
-    missing, nothing can be learned and every document lies above the cut."""
-    if not len(good) or not len(bad):
-        return Ranking([0.0] * N_FEATURES, -2.0)
+    logistic loss on the pairs' feature differences."""
     everything = np.vstack([good, bad]).astype(np.float64)
     scale = np.maximum(everything.std(axis=0), 1e-6)
     draw = np.random.default_rng(seed)
@@ -102,9 +103,23 @@ def learn_ranking(good: np.ndarray, bad: np.ndarray, seed: int = 7) -> Ranking:
         slope = differences.T @ lost / PAIRS - 1e-3 * weights
         curve = (differences * (lost * (1 - lost))[:, None]).T @ differences / PAIRS + 1e-3 * np.eye(len(weights))
         weights += np.linalg.solve(curve, slope)
-    strengths = np.sort(everything @ (weights / scale))
-    at = min(max(len(bad), 1), len(strengths) - 1)
-    return Ranking((weights / scale).tolist(), float(strengths[at - 1] + strengths[at]) / 2)
+    return (weights / scale).tolist()
+
+
+def learn_ranking(labelled: DataFrame) -> Ranking:
+    """Weights from a sample of `labelled` (doc_id, quality, features), and as the cut the
+    quantile of all its rows' strengths that parts off the share of bad ones. If either kind
+    is missing, nothing can be learned and every document lies above the cut."""
+    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED).select("quality", "features").toPandas()
+    good, bad = (np.array(sample.loc[sample.quality == q, "features"].tolist(), np.float32).reshape(-1, N_FEATURES) for q in (1, 0))
+    if not len(good) or not len(bad):
+        return Ranking([0.0] * N_FEATURES, -2.0)
+    weights = learn_weights(good, bad)
+    n, n_bad = labelled.agg(F.count("*"), F.count_if(F.col("quality") == 0)).first()
+    # The strengths on either side of the cut; exact up to half of RANKS rows, then to n / RANKS places.
+    sides = [(n_bad - 0.5) / n, (n_bad + 0.5) / n]
+    below, above = labelled.agg(F.percentile_approx(strength(F.col("features"), weights), sides, RANKS)).first()[0]
+    return Ranking(weights, (below + above) / 2)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -116,10 +131,8 @@ def score_quality(scored: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score and predicted for each row of `scored`, a stored table of `features`.
 
     `labels` has doc_id and quality (1 good, 0 bad). At most `LABELLED` labelled
-    documents, chosen by hash, reach the driver."""
+    documents, chosen by hash, reach the driver; the cut is taken over all of them."""
     learned = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    sample = scored.join(learned, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED).select("quality", "features").toPandas()
-    kinds = [np.array(sample.loc[sample.quality == q, "features"].tolist(), np.float32).reshape(-1, N_FEATURES) for q in (1, 0)]
-    score = learn_ranking(*kinds).score(F.col("features"))
+    score = learn_ranking(scored.join(learned, "doc_id")).score(F.col("features"))
     return (scored.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= CUT).cast("int")))

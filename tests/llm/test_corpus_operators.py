@@ -181,6 +181,13 @@ def test_few_notice_words_are_not_compared(spark):
     assert {(r.doc_id, r.label) for r in licenses.likely_notices(docs).collect()} == {(1, "mit")}
 
 
+def test_quality_cut_covers_all_labelled_documents(spark, sf01, monkeypatch):
+    monkeypatch.setattr(quality, "LABELLED", 60)
+    labels = spark.read.parquet(f"{sf01}/labels.parquet").where("quality in (0, 1)")
+    rows = jobs.document_quality(spark, sf01).where("not held_out").join(labels, "doc_id").collect()
+    assert len(rows) > 60 and sum(r.predicted == 0 for r in rows) == sum(r.quality == 0 for r in rows)
+
+
 def test_templates_fold_constants_and_keep_to_their_values():
     assert len(fold(parse("a{{ 'b' + 'c' }}{% if 1 == 1 %}d{% else %}{{ x }}{% endif %}", {}))) == 1
     assert compile_template("{% for m in ms %}{% generation %}{{ m.a }}{% endgeneration %}{% if not last %},{% endif %}{% endfor %}")(

@@ -6,7 +6,8 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from bazaar.llm import chat, contamination, exact_dedup, licenses, near_copies, packing, quality, sharding, token_store, warc
+from bazaar.llm import (
+    chat, contamination, exact_dedup, infilling, licenses, near_copies, packing, quality, repeats, sharding, token_store, warc, whitening)
 from bazaar.llm.tokens import default_tokenizer
 from bazaar.session import new_work_dir
 
@@ -104,3 +105,32 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select(
         "page_id", F.when(revisit, F.col("stated_bytes")).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
         F.when(revisit, F.col("stated_digest")).otherwise(warc.sha1_base32(payload)).alias("payload_digest"), "record_type", "refers_to")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every usable embedding on each of the eight directions in which embeddings vary
+    most, scaled to variance 1. `deviation` is null where it does not fit a long."""
+    vectors = whitening.usable(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    fitted = whitening.fit(vectors)
+    rows = whitening.whiten(vectors, fitted)
+    error = whitening.identity_error(rows, len(fitted.variances))
+    explained = F.array(*(F.lit(float(v / fitted.total_variance)) for v in fitted.variances)).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", F.get(explained, "place").alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def middle_last_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut every document in three at ends of lines and put its middle last; digests of the output
+    and of the text restored from it."""
+    made = infilling.fill_in_middle(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    back = infilling.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", F.length("prefix").cast("long").alias("prefix_chars"), F.length("middle").cast("long").alias("middle_chars"),
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"), F.sha2(back.cast("binary"), 256).alias("restored_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one has."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return repeats.without_repeats(docs, new_work_dir(spark, "repeats")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -6,12 +6,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.jobs.context import RetailTables
 from bazaar.plans import checks, deliveries, gold, history, reports, silver
+from bazaar.plans.landing import FileSpec, land_files, landed_profile
 from bazaar.plans.pipeline import (
     DEFAULT_SPECS, RATES_TABLE, RAW_ORDER_COLUMNS, DailyLoad, LandingSpec, check_specs, days_between,
     days_with_orders, export_rows_of_days,
@@ -93,6 +95,14 @@ def land_all_sources(spark: SparkSession, tables_dir: str, ds=None, specs=DEFAUL
     return load.land_all(ds, specs)
 
 
+def land_listed_files(spark: SparkSession, specs: Iterable[FileSpec], ds, lake_root: str | None = None) -> DataFrame:
+    """Land every listed file, whatever its columns, in the raw table its spec names (in the lake
+    at `lake_root`, else in a new one); one row per landed column with its rows, filled and distinct values."""
+    lake, specs = Lake(spark, lake_root or new_work_dir(spark, "land-files")), list(specs)
+    land_files(lake, specs, ds)
+    return landed_profile(lake, specs)
+
+
 def silver_customers_table(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
     """Replace the clean customer table with day ds's clean customers, stamped with
     the run time and the raw ingest time."""

@@ -32,7 +32,8 @@ from bazaar.session import materialize
 from bazaar.sources import exports as X
 from bazaar.sources import rates as R
 
-RAW_ORDER_COLUMNS = ("_batch_id", "_ingested_at", "_source_name", "order_id", "customer_id", "order_ts", "status",
+LINEAGE_COLUMNS = ("_batch_id", "_ingested_at", "_source_name")
+RAW_ORDER_COLUMNS = (*LINEAGE_COLUMNS, "order_id", "customer_id", "order_ts", "status",
                      "currency", "product_id", "quantity", "unit_price")
 LOCAL_ZONE = "Asia/Baku"
 
@@ -40,24 +41,26 @@ LOCAL_ZONE = "Asia/Baku"
 @dataclass(frozen=True)
 class LandingSpec:
     file_type: str        # csv or json
-    source: str           # customer_extracts, product_extracts, order_exports
+    source: str           # one of SOURCES[file_type]
     target_table: str
 
 
 RATES_TABLE = "raw_rates"
+SOURCES = {"csv": ("customer_extracts", "product_extracts"), "json": ("order_exports",)}
 DEFAULT_SPECS = (
     LandingSpec("csv", "customer_extracts", "raw_customers"),
     LandingSpec("csv", "product_extracts", "raw_products"),
     LandingSpec("json", "order_exports", RAW_ORDERS),
-    LandingSpec("json", "fx_payloads", RATES_TABLE),
 )
 
 
 def check_specs(specs) -> None:
-    """Reject a landing list with an unknown file type before anything is written."""
+    """Reject a landing list with an unknown file type or source before anything is written."""
     for s in specs:
-        if s.file_type not in ("csv", "json"):
+        if s.file_type not in SOURCES:
             raise ValueError(f"unknown file_type {s.file_type!r} for {s.target_table}")
+        if s.source not in SOURCES[s.file_type]:
+            raise FileNotFoundError(f"no {s.file_type} source {s.source!r} for {s.target_table}")
 
 
 def local_now() -> dt.datetime:
@@ -171,28 +174,17 @@ class DailyLoad:
     # -- the run ----------------------------------------------------------------
     def land_all(self, ds, specs=DEFAULT_SPECS) -> DataFrame:
         """Land every spec for day ds, then the rates; one row per target with the
-        rows landed. An unknown file type fails before anything is written."""
+        rows landed. An unknown file type or source fails before anything is written."""
         check_specs(specs)
-        counts = []
-        # rates are landed after every file
-        for s in sorted(specs, key=lambda x: x.source == "fx_payloads"):
-            batch_id, at = str(uuid.uuid4()), local_now()
-            counts.append((s.target_table, s.file_type, self._land(s, [ds], batch_id, at)))
+        counts = [(s.target_table, s.file_type, self._land(s, [ds], str(uuid.uuid4()), local_now())) for s in specs]
+        counts.append((RATES_TABLE, "json", self.land_rates(str(uuid.uuid4()), local_now())))
         return self.spark.createDataFrame(counts, "target_table string, file_type string, rows_landed bigint")
 
     def _land(self, spec: LandingSpec, days, batch_id, at) -> int:
         t, lake, ds = self.tables, self.lake, days[-1]
-        if spec.source == "fx_payloads":
-            return self.land_rates(batch_id, at, spec.target_table)
         if spec.file_type == "csv":
-            if spec.source == "customer_extracts":
-                rows = land_extract(t.customer_extracts, silver.CUSTOMER_FILE_COLUMNS, ds, batch_id, at,
-                                    f"customer_extracts/{ds}")
-            elif spec.source == "product_extracts":
-                rows = land_extract(t.product_extracts, silver.PRODUCT_FILE_COLUMNS, ds, batch_id, at,
-                                    f"product_extracts/{ds}")
-            else:
-                raise ValueError(f"no csv source {spec.source!r}")
+            columns = {"customer_extracts": silver.CUSTOMER_FILE_COLUMNS, "product_extracts": silver.PRODUCT_FILE_COLUMNS}
+            rows = land_extract(t.raw(spec.source), columns[spec.source], ds, batch_id, at, f"{spec.source}/{ds}")
             lake.replace(spec.target_table, rows, required=f"no {spec.source} file for {ds}")
             return lake.read(spec.target_table).count()
         new = export_rows_of_days(t.order_exports, days, batch_id, at)
@@ -201,12 +193,12 @@ class DailyLoad:
         lake.replace_days(spec.target_table, staged)
         return lake.read_days(spec.target_table, days).where(F.col("_batch_id") == batch_id).count()
 
-    def land_rates(self, batch_id, at, table=RATES_TABLE) -> int:
+    def land_rates(self, batch_id, at) -> int:
         rates = self.tables.rates.select(
             F.lit(batch_id).alias("_batch_id"), wall_clock(at).alias("_ingested_at"),
             "_source_name", "currency_code", "rate_from_azn", "rate_to_azn")
-        self.lake.replace(table, rates, required="the newest rates response holds no rate")
-        return self.lake.read(table).count()
+        self.lake.replace(RATES_TABLE, rates, required="the newest rates response holds no rate")
+        return self.lake.read(RATES_TABLE).count()
 
     def run(self, start, end=None) -> DataFrame:
         """Load days start..end (inclusive); returns the fact rows of those days."""

@@ -7,7 +7,7 @@ no file is an error, as a missing daily file must stop the load.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.cleaning import MISSING_TOKENS, nullify_tokens
@@ -16,18 +16,33 @@ from bazaar.sources.exports import read_order_pages
 CUSTOMER_CSV_SCHEMA = "customer_id string, full_name string, country string, segment string, signup_date string"
 PRODUCT_CSV_SCHEMA = "product_id string, product_name string, category string, unit_price string, currency string"
 
-__all__ = ["read_csv_raw", "read_order_pages", "customer_extract_files", "product_extract_files",
+__all__ = ["read_csv_raw", "read_csv_with_header", "read_order_pages", "customer_extract_files", "product_extract_files",
            "rate_payload_files", "CUSTOMER_CSV_SCHEMA", "PRODUCT_CSV_SCHEMA"]
 
 
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Fields as they are written; the caller decides which of them are missing values."""
+    return (spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", "\u0000").option("emptyValue", ""))
+
+
+def read_csv_with_header(spark: SparkSession, path: str, na_values=MISSING_TOKENS) -> DataFrame:
+    """Read CSV files as text with the columns of their own header: padding and case kept,
+    missing-value tokens as NULL. Fails when no file matches `path`.
+
+    Quoted fields may hold line breaks, so one task reads a whole file; a large delivery
+    should come as a folder of files."""
+    raw = _csv_reader(spark).csv(path, multiLine=True)
+    if not raw.columns:
+        raise ValueError(f"{path} has no header")
+    return raw.select(*(nullify_tokens(F.col(f"`{c}`"), na_values).alias(c) for c in raw.columns))
+
+
 def read_csv_raw(spark: SparkSession, path: str, schema: str, na_values=MISSING_TOKENS) -> DataFrame:
     """Read header CSV files as text: padding and case kept, missing-value tokens
     as NULL, plus `_source_file`. Fails when no file matches `path`."""
-    raw = (spark.read.schema(schema)
-           .option("header", True).option("escape", '"').option("mode", "FAILFAST")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("nullValue", "\u0000").option("emptyValue", "")
-           .csv(path))
+    raw = _csv_reader(spark).schema(schema).csv(path)
     cols = [c.split()[0] for c in schema.split(",")]
     return raw.select(*[nullify_tokens(F.col(c), na_values).alias(c) for c in cols],
                       F.col("_metadata.file_path").alias("_source_file"))

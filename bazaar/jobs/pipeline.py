@@ -19,6 +19,7 @@ from bazaar.plans.pipeline import (
     days_with_orders, export_rows_of_days,
     land_extract, local_now, stamped, wall_clock, with_order_date,
 )
+from bazaar.plans.stored_reports import StoredReports
 from bazaar.sinks.lake import DAY, FACT, RAW_ORDERS, SILVER_ORDERS, Lake
 from bazaar.session import new_work_dir
 
@@ -234,6 +235,25 @@ def reload_corrected_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.reload(days, load.tables.order_exports.unionByName(late)).select(*gold.FACT_COLUMNS, "added")
 
 
+def renew_stored_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the four reports as stored tables and renew them with each day's correction files,
+    counting every order as last delivered; all stored states of monthly revenue."""
+    t, lake = RetailTables(spark, tables_dir), Lake(spark, new_work_dir(spark, "stored-reports"))
+    for name, table in (("dim_customer", t.dim_customer), ("dim_product", t.dim_product), (RATES_TABLE, t.rates)):
+        lake.replace(name, table)
+    stored = StoredReports(lake, lake.read(RATES_TABLE), lake.read("dim_customer"), lake.read("dim_product"))
+    landed = deliveries.landed_items(t.order_lines).unionByName(deliveries.file_items(t.order_exports))
+    stored.start(deliveries.last_deliveries(landed))
+    stored.store_reports(0)
+    arrival = F.col("exported_at").cast("date")
+    days = sorted(r[0] for r in t.order_reexports.select(arrival).distinct().collect())
+    for number, day in enumerate(days, 1):
+        stored.renew(deliveries.last_deliveries(deliveries.items_of_files(t.order_reexports.where(arrival == F.lit(day)), 2)))
+        stored.store_reports(number, day)
+    return lake.read("monthly_revenue_reports").select(
+        F.col("as_of").cast("int").alias("report_no"), "arrived_on", "order_month", "category", "country_code", "total_revenue_azn", "total_orders")
+
+
 def _history_step(spark, tables_dir, ds, label, name, by_day_attr, replay, step):
     """Store the history of the extract days before ds, then apply day ds's
     snapshot step to it and store the result as version ds."""

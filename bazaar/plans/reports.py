@@ -18,12 +18,16 @@ CLOSED_STATUSES = ("CANCELLED", "REFUNDED")
 
 def monthly_revenue(wide: DataFrame) -> DataFrame:
     """Revenue and distinct orders per month, category and country (NULL is a group)."""
-    return (
-        wide.groupBy(month_of("order_ts").alias("order_month"), "category", "country_code")
-        .agg(revenue_sum(line_value()).alias("total_revenue_azn"),
-             F.count_distinct("order_id").alias("total_orders"))
-        .orderBy(F.col("order_month").desc(), F.col("total_revenue_azn").desc_nulls_first())
-    )
+    return newest_months_first(group_revenue(wide))
+
+
+def group_revenue(wide: DataFrame, *by: str) -> DataFrame:
+    return wide.groupBy(*by, month_of("order_ts").alias("order_month"), "category", "country_code").agg(
+        revenue_sum(line_value()).alias("total_revenue_azn"), F.count_distinct("order_id").alias("total_orders"))
+
+
+def newest_months_first(revenue: DataFrame) -> DataFrame:
+    return revenue.orderBy(F.col("order_month").desc(), F.col("total_revenue_azn").desc_nulls_first())
 
 
 def category_country_mix(monthly: DataFrame) -> DataFrame:
@@ -54,10 +58,18 @@ def rate_drift_impact(fact: DataFrame, rate_history: DataFrame, start=None, end=
 def top_customers(fact: DataFrame, dim_customer: DataFrame, k: int = 10) -> DataFrame:
     """The k biggest spenders. Spend is aggregated per customer before the join to
     the dimension, so a customer holding many items is a single row there."""
-    spend = fact.groupBy("customer_id").agg(
+    return biggest_spenders(customer_spend(fact), dim_customer, k)
+
+
+def customer_spend(fact: DataFrame, *by: str) -> DataFrame:
+    return fact.groupBy(*by, "customer_id").agg(
         revenue_sum(line_value()).alias("total_spent_azn"),
         F.count_distinct("order_id").alias("orders_count"),
     )
+
+
+def biggest_spenders(spend: DataFrame, dim_customer: DataFrame, k: int = 10) -> DataFrame:
+    """The first k rows of `customer_spend`, with current names and countries."""
     current = dim_customer.where("is_current").select("customer_id", "customer_name", "country_code")
     return (
         spend.join(current, "customer_id", "left")
@@ -74,14 +86,21 @@ def order_totals(fact: DataFrame, *by: str) -> DataFrame:
 
 def monthly_aov_trend(fact: DataFrame) -> DataFrame:
     """Average and total of per-order totals per month, rounded exactly."""
-    totals = order_totals(fact.withColumn("order_month", month_of("order_ts")), "order_month")
-    per_month = totals.groupBy("order_month").agg(
-        F.sum("order_total").alias("_s"), F.count("order_total").alias("_n")
-    )
+    return average_order_values(monthly_order_totals(fact))
+
+
+def monthly_order_totals(fact: DataFrame, *by: str) -> DataFrame:
+    """Per (by..., month) the sum of its order totals and the number of priced orders."""
+    totals = order_totals(fact.withColumn("order_month", month_of("order_ts")), *by, "order_month")
+    return totals.groupBy(*by, "order_month").agg(
+        F.sum("order_total").cast(REVENUE).alias("total"), F.count("order_total").alias("priced_orders"))
+
+
+def average_order_values(per_month: DataFrame) -> DataFrame:
     return per_month.select(
         "order_month",
-        rounded_ratio(F.col("_s"), F.col("_n")).alias("average_order_value_azn"),
-        F.round(F.col("_s"), 2).cast(REVENUE).alias("total_monthly_revenue_azn"),
+        rounded_ratio(F.col("total"), F.col("priced_orders")).alias("average_order_value_azn"),
+        F.round(F.col("total"), 2).cast(REVENUE).alias("total_monthly_revenue_azn"),
     ).orderBy(F.col("order_month").desc())
 
 
@@ -93,6 +112,11 @@ def order_status_funnel(fact: DataFrame) -> DataFrame:
     counted = fact.rollup("order_status").agg(
         F.count_distinct("order_id").alias("unique_orders"), F.grouping_id().alias("_g")
     )
+    return status_shares(counted)
+
+
+def status_shares(counted: DataFrame) -> DataFrame:
+    """Each status's share from orders per status (`_g` 0) and in all (`_g` 1)."""
     grand = F.max(F.when(F.col("_g") == 1, F.col("unique_orders"))).over(Window.partitionBy())
     return (
         counted.withColumn("grand_total", grand)

@@ -124,17 +124,17 @@ class Lake:
         self._made.add(name)
         self.spark.catalog.refreshByPath(self.path(name))
 
-    def _write_days(self, name: str, df: DataFrame, mode: str) -> None:
+    def _write_days(self, name: str, df: DataFrame, mode: str, by: str = DAY) -> None:
         with self._file_sized():
-            (df.hint("rebalance", DAY).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-             .partitionBy(DAY).parquet(self.path(name)))
+            (df.hint("rebalance", by).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+             .partitionBy(by).parquet(self.path(name)))
 
-    def replace_days(self, name: str, df: DataFrame) -> None:
-        """Overwrite exactly the order days present in `df`; other days are untouched."""
+    def replace_days(self, name: str, df: DataFrame, by: str = DAY) -> None:
+        """Overwrite exactly the days (values of `by`) present in `df`; other days are untouched."""
         if not self.exists(name):
-            self.replace(name, df, DAY)
+            self.replace(name, df, by)
             return
-        self._write_days(name, df, "overwrite")
+        self._write_days(name, df, "overwrite", by)
 
     def read_days(self, name: str, days) -> DataFrame | None:
         if not self.exists(name):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.plans import gold, history, silver
+from bazaar.session import materialize
 from bazaar.sources import files
 from bazaar.sources import rates as rates_src
 from bazaar.sources.tables import read_table
@@ -149,4 +150,4 @@ class RetailTables:
 
     @cached_property
     def fact_as_of(self) -> DataFrame:
-        return gold.fact_with_dims_as_of(self.fact, self.dim_customer, self.dim_product)
+        return gold.fact_with_dims_as_of(materialize(self.fact.select(*gold.ITEM_COLUMNS)), self.dim_customer, self.dim_product)

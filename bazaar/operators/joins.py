@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.cleaning import MONEY
@@ -63,11 +63,37 @@ def join_current(fact: DataFrame, dim: DataFrame, key: str, cols: Sequence[str])
     return fact.join(current, key, "left")
 
 
-def join_as_of(fact: DataFrame, dim: DataFrame, key: str, ts: str, cols: Sequence[str]) -> DataFrame:
-    """Left join to the version valid at `ts` (valid_from <= ts < valid_to): an
-    equi-join on the key with a residual range condition."""
-    d = dim.select(F.col(key).alias("_k"), "valid_from", "valid_to", *cols)
-    cond: Column = (
-        (fact[key] == d["_k"]) & (d["valid_from"] <= fact[ts]) & (fact[ts] < d["valid_to"])
-    )
-    return fact.join(d, cond, "left").drop("_k", "valid_from", "valid_to")
+def join_as_of(rows: DataFrame, dim: DataFrame, key: str, ts: str, cols: Sequence[str]) -> DataFrame:
+    """Left join to the version valid at `ts` (valid_from <= ts < valid_to, versions of a key not
+    overlapping). `rows` is read twice, so pass a stored table."""
+    return carry_versions(rows, version_timeline(rows, dim, key, ts, cols), key, ts, cols)
+
+
+def version_timeline(rows: DataFrame, dim: DataFrame, key: str, ts: str, cols: Sequence[str]) -> DataFrame:
+    """key, _day, _at and _version: every version of `dim` on the day it begins and, for each other
+    day on which `rows` has the key, the version that is valid when that day begins.
+
+    Only keys and days are sorted here, so a key's group is no longer than the calendar."""
+    version = F.struct("valid_to", *cols)
+    begun = dim.where(F.col(key).isNotNull()).select(
+        key, F.to_date("valid_from").alias("_day"), F.col("valid_from").cast("timestamp_ntz").alias("_at"), version.alias("_version"))
+    asked = rows.select(key, F.to_date(ts).alias("_day")).distinct().select("*", F.lit(None).cast(begun.schema["_version"].dataType).alias("_version"))
+    by_day = begun.groupBy(key, "_day").agg(F.max_by("_version", "_at").alias("_version")).unionByName(asked).groupBy(key, "_day").agg(
+        F.max_by("_version", F.col("_version").isNotNull()).alias("_version"), F.bool_or(F.col("_version").isNull()).alias("_asked"))
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = by_day.withColumn("_version", F.last("_version", ignorenulls=True).over(earlier)).where("_asked and _version is not null")
+    return begun.unionByName(opening.select(key, "_day", F.lit(None).cast("timestamp_ntz").alias("_at"), "_version"))
+
+
+def carry_versions(rows: DataFrame, timeline: DataFrame, key: str, ts: str, cols: Sequence[str]) -> DataFrame:
+    """`rows` with `cols` of the last version of `timeline` up to `ts`.
+
+    Rows and versions of a key are sorted together day by day and the last version is carried
+    forward. No row is compared with more than one version, and a key that holds a large share of all
+    rows is spread over as many tasks as it has days."""
+    placed = rows.withColumns({"_day": F.to_date(ts), "_at": F.col(ts).cast("timestamp_ntz"), "_row": F.lit(True)})
+    upto = Window.partitionBy(key, "_day").orderBy(F.col("_at").asc_nulls_first(), F.col("_row").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    found = placed.unionByName(timeline, allowMissingColumns=True).withColumn("_version", F.last("_version", ignorenulls=True).over(upto)).where("_row")
+    valid = F.col("_version.valid_to").isNull() | (F.col("_at") < F.col("_version.valid_to"))
+    return found.select(*rows.columns, *(F.when(valid, F.col(f"_version.{c}")).alias(c) for c in cols))

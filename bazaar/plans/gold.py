@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bazaar.operators.joins import convert_currency, join_as_of, join_current
+from bazaar.operators.joins import carry_versions, convert_currency, join_current, version_timeline
 
 FACT_COLUMNS = ("order_item_key", "order_id", "customer_id", "product_id", "order_ts", "order_date",
                 "order_status", "quantity", "original_unit_price", "currency_code", "unit_price_azn")
 WIDE_COLUMNS = ("order_item_key", "order_date", "order_id", "quantity", "unit_price_azn", "customer_id",
                 "customer_sk", "customer_name", "country_code", "customer_segment", "product_id",
                 "product_sk", "product_name", "category")
+#: Fact columns that are widened.
+ITEM_COLUMNS = ("order_item_key", "order_date", "order_id", "order_ts", "quantity", "unit_price_azn", "customer_id", "product_id")
 CUSTOMER_ATTRS = ("customer_sk", "customer_name", "country_code", "customer_segment")
 PRODUCT_ATTRS = ("product_sk", "product_name", "category")
 
@@ -25,16 +27,15 @@ def fact_order_items(silver: DataFrame, rates: DataFrame, *extra: str) -> DataFr
 
 
 def fact_with_current_dims(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    f = fact.select("order_item_key", "order_date", "order_id", "order_ts", "quantity", "unit_price_azn",
-                    "customer_id", "product_id")
-    w = join_current(f, dim_customer, "customer_id", CUSTOMER_ATTRS)
+    w = join_current(fact.select(*ITEM_COLUMNS), dim_customer, "customer_id", CUSTOMER_ATTRS)
     w = join_current(w, dim_product, "product_id", PRODUCT_ATTRS)
     return w
 
 
 def fact_with_dims_as_of(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    f = fact.select("order_item_key", "order_date", "order_id", "order_ts", "quantity", "unit_price_azn",
-                    "customer_id", "product_id")
-    w = join_as_of(f, dim_customer, "customer_id", "order_ts", CUSTOMER_ATTRS)
-    w = join_as_of(w, dim_product, "product_id", "order_ts", PRODUCT_ATTRS)
-    return w
+    """Every fact item with the customer and product versions valid at its order time. `fact` is read
+    three times, so pass a stored table."""
+    wide = items = fact.select(*ITEM_COLUMNS)
+    for dim, key, cols in ((dim_customer, "customer_id", CUSTOMER_ATTRS), (dim_product, "product_id", PRODUCT_ATTRS)):
+        wide = carry_versions(wide, version_timeline(items, dim, key, "order_ts", cols), key, "order_ts", cols)
+    return wide

@@ -195,16 +195,25 @@ def daily_run(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
     return load.run(ds).select(*gold.FACT_COLUMNS)
 
 
-def backfill_range(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    """Load start..end in one pass (default: the first to the last extract day);
-    returns the fact rows of those days."""
+def backfill_range(spark: SparkSession, tables_dir: str, start=None, end=None, lake_root: str | None = None) -> DataFrame:
+    """Load start..end (default: the first to the last extract day); returns the fact rows of
+    those days. On a lake at `lake_root` that an earlier call left at any point, the rest is done."""
     start = str(start or _first_day(spark, tables_dir))
     end = str(end or _newest_day(spark, tables_dir))
-    load = _load(spark, tables_dir, "backfill")
+    load = DailyLoad(spark, tables_dir, lake_root or new_work_dir(spark, "backfill"))
     load.adopt_existing(history_before=start)
     return load.run(start, end).select(*gold.FACT_COLUMNS)
 
 
+def resume_backfill(spark: SparkSession, tables_dir: str, start=None, end=None, lake_root: str | None = None) -> DataFrame:
+    """Finish a backfill on the lake at `lake_root` that ended early; without one, on a new lake
+    on which a first call loads only the first day."""
+    if lake_root is None:
+        lake_root, start = new_work_dir(spark, "resume"), start or _first_day(spark, tables_dir)
+        backfill_range(spark, tables_dir, start, start, lake_root)
+    return backfill_range(spark, tables_dir, start, end, lake_root)
+
+
 def lake_daily_reports(spark: SparkSession, tables_dir: str, start="2026-01-01", end="2026-01-05",
                        lake_root: str | None = None) -> DataFrame:
     """Run days in turn on one lake and report monthly revenue from its stored fact after
@@ -214,11 +223,11 @@ def lake_daily_reports(spark: SparkSession, tables_dir: str, start="2026-01-01",
     load = DailyLoad(spark, tables_dir, lake_root or new_work_dir(spark, "daily-reports"))
     lake, name = load.lake, "monthly_revenue_reports"
     for day in days_between(start, end):
-        if day in lake.history_versions(name):
+        if day in lake.versions(name):
             continue
         load.run(day)
         wide = gold.fact_with_current_dims(lake.read(FACT), lake.read("dim_customer"), lake.read("dim_product"))
-        lake.write_history(name, day, reports.monthly_revenue(wide))
+        lake.write_version(name, day, reports.monthly_revenue(wide))
     return lake.read(name).where(F.col("as_of").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))).select(
         F.col("as_of").cast("date").alias("run_date"), "order_month", "category", "country_code", "total_revenue_azn", "total_orders")
 
@@ -254,34 +263,25 @@ def renew_stored_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("as_of").cast("int").alias("report_no"), "arrived_on", "order_month", "category", "country_code", "total_revenue_azn", "total_orders")
 
 
-def _history_step(spark, tables_dir, ds, label, name, by_day_attr, replay, step):
-    """Store the history of the extract days before ds, then apply day ds's
-    snapshot step to it and store the result as version ds."""
-    t = RetailTables(spark, tables_dir)
-    ds = str(ds or t.last_extract_date)
-    lake = Lake(spark, new_work_dir(spark, label))
-    by_day = getattr(t, by_day_attr)
-    earlier = by_day.where(F.col("extract_date") < F.lit(ds).cast("date"))
-    if not earlier.isEmpty():
-        prev = sorted(str(r[0]) for r in earlier.select("extract_date").distinct().collect())[-1]
-        lake.write_history(name, prev, replay(earlier))
-    stored = lake.read_history(name, before=ds)
-    current = by_day.where(F.col("extract_date") == F.lit(ds).cast("date")).drop("extract_date")
-    lake.write_history(name, ds, step(stored, current, f"{ds} 00:00:00"))
-    return lake.read_history(name)
+def _snapshot_step(spark, tables_dir, ds, name) -> DataFrame:
+    """Log the changes of the extract days before ds, then those of day ds; the whole history."""
+    load = _load(spark, tables_dir, f"snap-{name}")
+    log, states = {"customers": (load.customer_log, load.tables.silver_customers_by_day),
+                   "products": (load.product_log, load.tables.silver_products_by_day)}[name]
+    day = F.lit(str(ds or load.tables.last_extract_date)).cast("date")
+    log.add(states.where(F.col("extract_date") < day))
+    log.add(states.where(F.col("extract_date") == day))
+    return log.read()
 
 
 def snapshot_customers_step(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
-    """Apply day ds's clean customers to the stored customer history and store the
-    new history in its place (as the version of day ds)."""
-    return _history_step(spark, tables_dir, ds, "snap-customers", "snap_customers", "silver_customers_by_day",
-                         history.customer_history, history.snapshot_customers)
+    """Apply day ds's clean customers to the stored customer history."""
+    return _snapshot_step(spark, tables_dir, ds, "customers")
 
 
 def snapshot_products_step(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
-    """Apply day ds's clean products to the stored product history and store the new history in its place."""
-    return _history_step(spark, tables_dir, ds, "snap-products", "snap_products", "silver_products_by_day",
-                         history.product_history, history.snapshot_products)
+    """Apply day ds's clean products to the stored product history."""
+    return _snapshot_step(spark, tables_dir, ds, "products")
 
 
 def dim_customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,16 +1,13 @@
 """Daily loads of the lake: landing, cleaning, snapshots, publishing and checks.
 
-`DailyLoad` runs one day or an inclusive range of days in one pass: every
-order table is rewritten once for all days of the range, and the histories of
-all extract days in the range come from one replay continued from the stored
-history. The result equals running the days one after another, because a day
-only touches its own order date and the snapshot steps are applied in date
-order.
-
-A range is recorded in the journal when it finishes. Before its first
-attempt the order partitions of its days are saved; a restarted run that
-finds them redoes the range from that saved state, so an interruption at any
-point leaves no partial day behind once the restart completes.
+`DailyLoad` runs one day or an inclusive range of days. The export files are read once for
+the whole range; then each day's orders are put in place, one day after the other. Tables that
+hold the state of one day only (raw and clean customers and products, dimensions, the check
+report) are written for the last day of a range, since later days replace them.
+
+The journal records every finished step of a day, and the day once all are done. Each step
+gives the same tables when it runs again, and the lake finishes writes that were stopped
+half-way, so a run that ended at any point continues where it stopped.
 """
 
 from __future__ import annotations
@@ -25,12 +22,11 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.cleaning import day_text
 from bazaar.jobs.context import RetailTables
-from bazaar.operators.scd2 import scd2_replay
 from bazaar.plans import checks, gold, history, silver
+from bazaar.sinks.history_log import HistoryLog
 from bazaar.sinks.lake import DAY, FACT, RAW_ORDERS, SILVER_ORDERS, Lake
 from bazaar.session import materialize
 from bazaar.sources import exports as X
-from bazaar.sources import rates as R
 
 LINEAGE_COLUMNS = ("_batch_id", "_ingested_at", "_source_name")
 RAW_ORDER_COLUMNS = (*LINEAGE_COLUMNS, "order_id", "customer_id", "order_ts", "status",
@@ -125,13 +121,18 @@ class DailyLoad:
         self.spark = spark
         self.tables = tables if isinstance(tables, RetailTables) else RetailTables(spark, tables)
         self.lake = Lake(spark, lake_root)
+        self.lake.recover()
+        self.customer_log = HistoryLog(self.lake, "snap_customers", "customer_id", history.CUSTOMER_CHECKED)
+        self.product_log = HistoryLog(self.lake, "snap_products", "product_id", history.PRODUCT_CHECKED)
 
     # -- prior state ------------------------------------------------------------
     def adopt_existing(self, history_before) -> None:
         """Start a lake from existing raw order lines: the raw order table becomes
         one folder per order day and its clean and fact layers are built for
         every day; histories are replayed over the extract days before
-        `history_before`, one stored version per day."""
+        `history_before`. A lake that was started this way before stays as it is."""
+        if self.lake.noted("start", "adopted"):
+            return
         t, lake = self.tables, self.lake
         run_ts = dt.datetime.now(dt.timezone.utc)
         lake.replace(RAW_ORDERS, with_order_date(t.order_lines), DAY)
@@ -141,35 +142,9 @@ class DailyLoad:
         fact = gold.fact_order_items(lake.read(SILVER_ORDERS).select(*silver.ORDER_COLUMNS), t.rates)
         lake.replace(FACT, stamped(fact, "_ingested_gold", run_ts), DAY)
         before = F.col("extract_date") < F.lit(str(history_before)).cast("date")
-        self._write_history_versions(
-            "snap_customers", None, t.silver_customers_by_day.where(before), "customer_id", history.CUSTOMER_CHECKED)
-        self._write_history_versions(
-            "snap_products", None, t.silver_products_by_day.where(before), "product_id", history.PRODUCT_CHECKED)
-
-    # -- histories --------------------------------------------------------------
-    def _write_history_versions(self, name, stored, states, key, checked) -> DataFrame | None:
-        """Continue the stored history with the day states and store one version
-        per day. The stored open versions enter the replay as its first state,
-        so their start times are kept."""
-        days = sorted(str(r[0]) for r in states.select("extract_date").distinct().collect())
-        if not days:
-            return stored
-        cols = [key, *checked, "valid_from", "valid_to"]
-        st = states.select(key, *checked, F.col("extract_date").cast("timestamp_ntz").alias("_at"))
-        if stored is not None:
-            opened = stored.where(F.col("valid_to").isNull()).select(key, *checked, F.col("valid_from").alias("_at"))
-            closed = stored.where(F.col("valid_to").isNotNull()).select(*cols)
-            st = opened.unionByName(st)
-        full = scd2_replay(st, key, checked, day="_at")
-        if stored is not None:
-            full = closed.unionByName(full.select(*cols))
-        full = full.select(*cols)
-        for d in days:
-            as_of = F.lit(f"{d} 00:00:00").cast("timestamp_ntz")
-            version = full.where(F.col("valid_from") <= as_of).withColumn(
-                "valid_to", F.when(F.col("valid_to") <= as_of, F.col("valid_to")))
-            self.lake.write_history(name, d, version)
-        return self.lake.read_history(name)
+        self.customer_log.add(t.silver_customers_by_day.where(before))
+        self.product_log.add(t.silver_products_by_day.where(before))
+        lake.note("start", "adopted")
 
     # -- the run ----------------------------------------------------------------
     def land_all(self, ds, specs=DEFAULT_SPECS) -> DataFrame:
@@ -201,74 +176,84 @@ class DailyLoad:
         return self.lake.read(RATES_TABLE).count()
 
     def run(self, start, end=None) -> DataFrame:
-        """Load days start..end (inclusive); returns the fact rows of those days."""
+        """Load days start..end (inclusive) but for those recorded as done; returns the fact rows of
+        all these days."""
         days = days_between(start, end or start)
-        pending = [d for d in days if not self.lake.day_done(d)]
+        published = self.lake.last_noted("checked") >= days[-1]  # else the last day's own tables are still missing
+        pending = [d for d in days if not (self.lake.noted(d) and (published or d != days[-1]))]
         if pending:
-            self._run_days(pending)
+            batch_id, at = str(uuid.uuid4()), local_now()
+            orders = materialize(with_order_date(export_rows_of_days(self.tables.order_exports, pending, batch_id, at)))
+            for day in pending:
+                self._run_day(day, orders, last=day == pending[-1])
         return self.lake.read_days(FACT, days)
 
+    def _run_day(self, day: str, orders: DataFrame, last: bool) -> None:
+        """The steps of a day that the journal does not hold yet, in order."""
+        day_orders = orders.where(F.col(DAY) == F.lit(day).cast("date"))
+        steps = [
+            ("files", lambda: self._land_files(day), last),
+            ("orders", lambda: self.lake.replace_days(RAW_ORDERS, day_orders), True),  # without orders the day keeps its rows
+            ("rates", lambda: self.land_rates(str(uuid.uuid4()), local_now()), last or not self.lake.exists(RATES_TABLE)),
+            ("clean_files", self._clean_files, last),
+            ("clean_orders", lambda: self._clean_day(day), True),
+            ("snapshots", lambda: self._add_snapshots(day), True),
+            ("dimensions", self._publish_dimensions, last),
+            ("fact", lambda: self._publish_fact(day), True),
+            ("checked", self._check, last),
+        ]
+        for name, step, due in steps:
+            if due and not self.lake.noted(day, name):
+                step()
+                self.lake.note(day, name)
+        self.lake.note(day)
+
+    def _land_files(self, day) -> None:
+        for spec in DEFAULT_SPECS[:2]:
+            self._land(spec, [day], str(uuid.uuid4()), local_now())
+
+    def _clean_orders(self, days) -> DataFrame:
+        return silver.silver_orders(self.lake.read_days(RAW_ORDERS, days).drop(DAY))
+
+    def _clean_files(self) -> None:
+        lake, run_ts = self.lake, dt.datetime.now(dt.timezone.utc)
+        for name, clean, columns in (("customers", silver.silver_customers, silver.CUSTOMER_COLUMNS),
+                                     ("products", silver.silver_products, silver.PRODUCT_COLUMNS)):
+            raw = lake.read(f"raw_{name}")
+            landed_at = wall_clock(raw.select(F.max("_ingested_at")).first()[0])
+            lake.replace(f"silver_{name}", stamped(clean(raw, by=()).select(*columns), "_ingested_silver", run_ts).withColumn(
+                "bronze_ingested_at", landed_at))
+
+    def _clean_day(self, *days) -> None:
+        clean = stamped(self._clean_orders(days), "_ingested_silver", dt.datetime.now(dt.timezone.utc))
+        self.lake.upsert_days(SILVER_ORDERS, clean, "order_item_key", days)
+
+    def _add_snapshots(self, day) -> None:
+        """Log the day's customers and products, and what stored later days changed after them."""
+        for log, states in ((self.customer_log, self.tables.silver_customers_by_day), (self.product_log, self.tables.silver_products_by_day)):
+            days = [day, *(d for d in log.days() if d > day)]
+            log.add(states.where(F.col("extract_date").isin([F.lit(d).cast("date") for d in days])))
+
+    def _publish_dimensions(self) -> None:
+        self.lake.replace("dim_customer", history.dim_customer(self.customer_log.read()))
+        self.lake.replace("dim_product", history.dim_product(self.product_log.read()))
+
+    def _publish_fact(self, *days) -> None:
+        """Convert the clean items that the days' raw orders give, and upsert them by key."""
+        fact = gold.fact_order_items(self._clean_orders(days), self.lake.read(RATES_TABLE))
+        self.lake.upsert_days(FACT, stamped(fact, "_ingested_gold", dt.datetime.now(dt.timezone.utc)), "order_item_key", days)
+
+    def _check(self) -> None:
+        """A failing check is reported; the fact stays published."""
+        self.lake.replace("check_report", checks.check_report(self.lake.read(FACT), self.lake.read("dim_customer")))
+
     def reload(self, days, exports: DataFrame) -> DataFrame:
         """Run the order steps of finished days again from `exports`; other days stay
         untouched. Returns the fact rows of `days`; `added` marks keys that are new."""
-        lake, run_ts = self.lake, dt.datetime.now(dt.timezone.utc)
+        lake = self.lake
         known = materialize(lake.read_days(FACT, days).select("order_item_key"))
         lake.replace_days(RAW_ORDERS, with_order_date(export_rows_of_days(exports, days, str(uuid.uuid4()), local_now())))
-        clean = silver.silver_orders(lake.read_days(RAW_ORDERS, days).drop(DAY))
-        lake.upsert_days(SILVER_ORDERS, stamped(clean, "_ingested_silver", run_ts), "order_item_key", days)
-        fact = gold.fact_order_items(clean, lake.read(RATES_TABLE))
-        lake.upsert_days(FACT, stamped(fact, "_ingested_gold", run_ts), "order_item_key", days)
+        self._clean_day(*days)
+        self._publish_fact(*days)
         return lake.read_days(FACT, days).join(known.withColumn("_known", F.lit(True)), "order_item_key", "left").withColumn(
             "added", F.col("_known").isNull()).drop("_known")
-
-    def _run_days(self, days) -> None:
-        t, lake = self.tables, self.lake
-        run_ts = dt.datetime.now(dt.timezone.utc)
-        lake.keep_prior(days)
-        prior_raw = lake.prior(RAW_ORDERS, days)
-        # 1. land: files of the last day, orders of every day, then rates
-        for spec in DEFAULT_SPECS[:2]:
-            self._land(spec, days, str(uuid.uuid4()), local_now())
-        batch_id, at = str(uuid.uuid4()), local_now()
-        new = with_order_date(export_rows_of_days(t.order_exports, days, batch_id, at))
-        if prior_raw is not None:
-            # days without exported orders keep their rows as they were before the run
-            kept = prior_raw.join(new.select(DAY).distinct(), DAY, "left_anti").select(*new.columns)
-            new = kept.unionByName(new)
-        lake.replace_days(RAW_ORDERS, new)
-        self.land_rates(str(uuid.uuid4()), local_now())
-        # 2. clean: customers and products of the last day, orders of every day
-        ds = days[-1]
-        raw_c, raw_p = lake.read("raw_customers"), lake.read("raw_products")
-        sc = silver.silver_customers(raw_c, by=()).select(*silver.CUSTOMER_COLUMNS)
-        sp = silver.silver_products(raw_p, by=()).select(*silver.PRODUCT_COLUMNS)
-        lake.replace("silver_customers", stamped(sc, "_ingested_silver", run_ts).withColumn(
-            "bronze_ingested_at", wall_clock(raw_c.select(F.max("_ingested_at")).first()[0])))
-        lake.replace("silver_products", stamped(sp, "_ingested_silver", run_ts).withColumn(
-            "bronze_ingested_at", wall_clock(raw_p.select(F.max("_ingested_at")).first()[0])))
-        raw_days = lake.read_days(RAW_ORDERS, days).drop(DAY)
-        batch = stamped(silver.silver_orders(raw_days), "_ingested_silver", run_ts)
-        lake.upsert_days(SILVER_ORDERS, batch, "order_item_key", days,
-                         prior=lake.prior(SILVER_ORDERS, days, schema_of=batch))
-        # 3. snapshots for every extract day of the range, in order
-        in_range = F.col("extract_date").isin([F.lit(d).cast("date") for d in days])
-        self._write_history_versions("snap_customers", lake.read_history("snap_customers", before=days[0]),
-                                     t.silver_customers_by_day.where(in_range), "customer_id",
-                                     history.CUSTOMER_CHECKED)
-        self._write_history_versions("snap_products", lake.read_history("snap_products", before=days[0]),
-                                     t.silver_products_by_day.where(in_range), "product_id",
-                                     history.PRODUCT_CHECKED)
-        # 4. publish dimensions and the fact
-        dim_c = history.dim_customer(lake.read_history("snap_customers"))
-        dim_p = history.dim_product(lake.read_history("snap_products"))
-        lake.replace("dim_customer", dim_c)
-        lake.replace("dim_product", dim_p)
-        fact_batch = gold.fact_order_items(batch.select(*silver.ORDER_COLUMNS), lake.read(RATES_TABLE))
-        fact_batch = stamped(fact_batch, "_ingested_gold", run_ts)
-        lake.upsert_days(FACT, fact_batch, "order_item_key", days,
-                         prior=lake.prior(FACT, days, schema_of=fact_batch))
-        # 5. checks; a failing check is reported, the fact stays published
-        report = checks.check_report(lake.read(FACT), lake.read("dim_customer"))
-        lake.replace("check_report", report)
-        for d in days:
-            lake.mark_done(d)

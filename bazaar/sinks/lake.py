@@ -1,19 +1,14 @@
 """The lake: Parquet tables under one root folder.
 
 * Full tables (raw customers, products and rates, clean customers and
-  products, dimensions, the check report) are replaced by a plain overwrite.
+  products, dimensions, the check report) are replaced as a whole.
 * Order tables (raw order lines, clean order items, the fact) are partitioned
   by `order_date`; a load rewrites only the days it touches, with dynamic
   partition overwrite, so reloading a day never reads or rewrites another.
-* Histories are kept as one folder per snapshot day (`as_of=<day>`); a
-  snapshot step reads the newest earlier version and writes its own, so a
-  step that is redone starts from the same input.
-* `_journal/` records finished days, and `_prior/<day>/` keeps the order
-  partitions of a day as they were before its first attempt, so a restarted
-  run redoes an interrupted day from its start.
-
-A frame that reads a table it is about to overwrite is first materialised
-(checkpointed), so the write never reads its own target.
+* Every write is complete under `_staged/` before the first old row goes. A
+  frame may therefore read the table it replaces, and `recover` finishes a
+  write that was stopped while its rows were put in place.
+* `_journal/` records the finished steps of each day, and finished days.
 
 Partitioned writes use Spark's REBALANCE hint on the partition column:
 adaptive execution keeps a small day's rows together in one file and splits
@@ -44,7 +39,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._made: set[str] = set()  # tables written through this object
+        self._recovered = False
 
     # -- file system ----------------------------------------------------------
     def _fs_path(self, path: str):
@@ -95,62 +90,84 @@ class Lake:
         """Put a new table in place of the old one, once it is written in full.
 
         A failing write, or a frame without rows where `required` says what is then
-        missing, leaves the old table as it was. An old table that this object did
-        not write itself is kept under `_replaced`."""
-        label = f"{name}-{uuid.uuid4().hex[:12]}"
-        staged, replaced = f"{self.root}/_staged/{label}", f"{self.root}/_replaced/{label}"
-        if partition_by:
-            with self._file_sized():
-                df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(staged)
-            if not any(c.startswith(f"{partition_by}=") for c in self._children(staged)):
-                # one file without rows, so that the empty table has a schema
-                self.spark.createDataFrame([], df.drop(partition_by).schema).coalesce(1).write.parquet(
-                    f"{staged}/{partition_by}=__HIVE_DEFAULT_PARTITION__")
-        else:
-            df.write.parquet(staged)
+        missing, leaves the old table as it was."""
+        staged = self._stage("table", name, df, partition_by)
+        if partition_by and not self._days(staged, partition_by):
+            # one file without rows, so that the empty table has a schema
+            self.spark.createDataFrame([], df.drop(partition_by).schema).coalesce(1).write.parquet(
+                f"{staged}/{partition_by}=__HIVE_DEFAULT_PARTITION__")
         if required and self.spark.read.parquet(staged).isEmpty():
             raise FileNotFoundError(required)
-        fs, new = self._fs_path(staged)
-        _, current = self._fs_path(self.path(name))
-        if fs.exists(current):
-            _, old = self._fs_path(replaced)
-            fs.mkdirs(old.getParent())
-            fs.rename(current, old)
-            fs.rename(new, current)
-            if name in self._made:
-                fs.delete(old, True)
-        else:
-            fs.rename(new, current)
-        self._made.add(name)
-        self.spark.catalog.refreshByPath(self.path(name))
-
-    def _write_days(self, name: str, df: DataFrame, mode: str, by: str = DAY) -> None:
-        with self._file_sized():
-            (df.hint("rebalance", by).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-             .partitionBy(by).parquet(self.path(name)))
+        self._finish(staged)
 
     def replace_days(self, name: str, df: DataFrame, by: str = DAY) -> None:
         """Overwrite exactly the days (values of `by`) present in `df`; other days are untouched."""
-        if not self.exists(name):
+        if self.exists(name):
+            self._finish(self._stage("days", name, df, by))
+        else:
             self.replace(name, df, by)
-            return
-        self._write_days(name, df, "overwrite", by)
+
+    def _stage(self, kind: str, name: str, df: DataFrame, by: str | None) -> str:
+        """Write `df` beside the tables, as a whole new table or as new days of one."""
+        self.recover()
+        staged = f"{self.root}/_staged/{kind}-{uuid.uuid4().hex[:12]}/{name}"
+        if by:
+            with self._file_sized():
+                df.hint("rebalance", by).write.partitionBy(by).parquet(staged)
+        else:
+            df.write.parquet(staged)
+        return staged
+
+    def _days(self, path: str, by: str) -> list[str]:
+        return [c for c in self._children(path) if c.startswith(f"{by}=")]
+
+    def _put(self, staged: str) -> None:
+        """Put a complete staged write in its place; doing so again changes nothing."""
+        folder, name = staged.rsplit("/", 1)
+        target, days = self.path(name), [c for c in self._children(staged) if "=" in c]
+        whole = folder.rsplit("/", 1)[1].startswith("table-")
+        fs, new = self._fs_path(staged)
+        if whole and not self._exists(target):
+            fs.rename(new, self._fs_path(target)[1])
+        elif whole or days:
+            rows = self.spark.read.parquet(staged)
+            if days:
+                by = days[0].split("=")[0]
+                rows = rows.withColumn(by, F.col(by).cast("date")).hint("rebalance", by)
+            write = rows.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
+            with self._file_sized():
+                (write.partitionBy(by) if days else write).parquet(target)
+        self.spark.catalog.refreshByPath(target)
+
+    def _finish(self, staged: str) -> None:
+        self._put(staged)
+        fs, folder = self._fs_path(staged.rsplit("/", 1)[0])
+        fs.delete(folder, True)
+
+    def recover(self) -> None:
+        """Finish writes that an earlier run completed under `_staged/` but did not put in place, or
+        only in part. Call it before the first write to a lake that others left, never beside
+        a running load. What the earlier run staged stays there, marked as done."""
+        for label in self._children(f"{self.root}/_staged"):
+            folder = f"{self.root}/_staged/{label}"
+            for name in self._children(folder):
+                if self._exists(f"{folder}/{name}/_SUCCESS") and not self._exists(f"{folder}/_done"):
+                    self._put(f"{folder}/{name}")
+                    self._touch(f"{folder}/_done")
 
     def read_days(self, name: str, days) -> DataFrame | None:
         if not self.exists(name):
             return None
         return self.read(name).where(F.col(DAY).isin([F.lit(d).cast("date") for d in days]))
 
-    def upsert_days(self, name: str, batch: DataFrame, key: str, days, prior: DataFrame | None = None) -> None:
+    def upsert_days(self, name: str, batch: DataFrame, key: str, days) -> None:
         """Keyed delete-and-insert scoped to `days`: rows of those days whose key is
-        in the batch are replaced by the batch; the days' other rows survive.
-        `prior` overrides the stored rows of those days (used when redoing)."""
-        old = prior if prior is not None else self.read_days(name, days)
-        if old is None:
-            self.replace(name, batch, DAY)
-            return
-        kept = old.select(*batch.columns).join(batch.select(key), key, "left_anti")
-        self.replace_days(name, materialize(kept.unionByName(batch)))
+        in the batch are replaced by the batch; the days' other rows survive."""
+        old = self.read_days(name, days)
+        if old is not None:
+            kept = old.select(*batch.columns).join(batch.select(key), key, "left_anti")
+            batch = kept.unionByName(batch)
+        self.replace_days(name, batch)
 
     def insert_new_keys(self, name: str, batch: DataFrame, key: str, days) -> DataFrame:
         """Append the batch rows whose key the table does not hold yet (only the
@@ -158,57 +175,35 @@ class Lake:
 
         For tables whose key determines the whole row this is an upsert that
         never rewrites existing files, and replaying a batch appends nothing."""
+        self.recover()
         batch = materialize(batch)
         existing = self.read_days(name, days)
         new = batch if existing is None else batch.join(existing.select(key), key, "left_anti")
         new = materialize(new)
         if self.exists(name):
-            self._write_days(name, new, "append")
+            with self._file_sized():
+                new.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(self.path(name))
         else:
             self.replace(name, new, DAY)
         return new
 
-    # -- histories --------------------------------------------------------------
-    def history_versions(self, name: str) -> list[str]:
+    # -- dated versions ---------------------------------------------------------
+    def versions(self, name: str) -> list[str]:
         return [c.split("=", 1)[1] for c in self._children(self.path(name))
                 if c.startswith("as_of=") and self._exists(f"{self.path(name)}/{c}/_SUCCESS")]
 
-    def read_history(self, name: str, before=None) -> DataFrame | None:
-        """The newest history version (strictly before day `before` if given)."""
-        versions = [v for v in self.history_versions(name) if before is None or v < str(before)]
-        if not versions:
-            return None
-        return self.spark.read.parquet(f"{self.path(name)}/as_of={max(versions)}")
-
-    def write_history(self, name: str, day, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/as_of={day}")
+    def write_version(self, name: str, as_of, df: DataFrame) -> None:
+        """Keep `df` beside the other versions of a table, in the folder of its day or number."""
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/as_of={as_of}")
 
     # -- journal ----------------------------------------------------------------
-    def day_done(self, day) -> bool:
-        return self._exists(f"{self.root}/_journal/{day}.done")
-
-    def mark_done(self, day) -> None:
-        self._touch(f"{self.root}/_journal/{day}.done")
-
-    def _prior_dir(self, days) -> str:
-        return f"{self.root}/_prior/{min(days)}_{max(days)}_{len(days)}"
-
-    def keep_prior(self, days) -> None:
-        """Save the order partitions of `days` once, before their first attempt
-        (one write per table, partitioned by day)."""
-        base = self._prior_dir(days)
-        if self._exists(f"{base}/_COMPLETE"):
-            return
-        for name in ORDER_TABLES:
-            rows = self.read_days(name, days)
-            if rows is not None:
-                rows.write.mode("overwrite").partitionBy(DAY).parquet(f"{base}/{name}")
-        self._touch(f"{base}/_COMPLETE")
-
-    def prior(self, name: str, days, schema_of: DataFrame | None = None) -> DataFrame | None:
-        """The saved pre-run rows of `days` for an order table; an empty frame shaped
-        like `schema_of` when the table held none."""
-        path = f"{self._prior_dir(days)}/{name}"
-        if any(c.startswith(f"{DAY}=") for c in self._children(path)):
-            return self.spark.read.parquet(path)
-        return None if schema_of is None else schema_of.limit(0)
+    def noted(self, day, step: str = "done") -> bool:
+        """Whether a step of a day is recorded as finished."""
+        return self._exists(f"{self.root}/_journal/{day}.{step}")
+
+    def last_noted(self, step: str) -> str:
+        """The latest day for which a step is recorded, else an empty text."""
+        return max((c.split(".")[0] for c in self._children(f"{self.root}/_journal") if c.endswith(f".{step}")), default="")
+
+    def note(self, day, step: str = "done") -> None:
+        self._touch(f"{self.root}/_journal/{day}.{step}")

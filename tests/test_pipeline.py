@@ -1,6 +1,7 @@
 """Laws of the daily loads: a range equals its days in turn, a re-run changes
 nothing, and a restart after an interruption finishes with the same tables."""
 
+import shutil
 import tempfile
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bazaar.plans import gold
 from bazaar.plans.pipeline import DailyLoad
-from bazaar.sinks.lake import FACT, RAW_ORDERS, SILVER_ORDERS
+from bazaar.sinks.lake import FACT, RAW_ORDERS, SILVER_ORDERS, Lake
 
 DAYS = ["2026-01-01", "2026-01-02", "2026-01-03"]
 
@@ -19,27 +20,36 @@ def snapshot(load, days):
     for name in (RAW_ORDERS, SILVER_ORDERS, FACT):
         df = lake.read(name).drop("_batch_id", "_ingested_at", "_ingested_silver", "_ingested_gold")
         rows[name] = sorted(map(repr, df.collect()))
-    for name in ("snap_customers", "snap_products"):
-        rows[name] = sorted(map(repr, lake.read_history(name).collect()))
-    rows["dim_customer"] = sorted(map(repr, lake.read("dim_customer").collect()))
+    for log in (load.customer_log, load.product_log):
+        rows[log.name] = sorted(map(repr, log.read().collect()))
+    for name in ("dim_customer", "dim_product", "silver_customers", "silver_products", "check_report"):
+        rows[name] = sorted(map(repr, lake.read(name).drop("_ingested_silver", "bronze_ingested_at").collect()))
     return rows
 
 
-def fresh(spark, tables, start):
-    load = DailyLoad(spark, tables, tempfile.mkdtemp(prefix="bazaar-lake-"))
-    load.adopt_existing(history_before=start)
-    return load
+@pytest.fixture(scope="module")
+def started(spark, sf001):
+    """A lake with the state before the first day; tests work on copies of it."""
+    load = DailyLoad(spark, sf001, tempfile.mkdtemp(prefix="bazaar-lake-"))
+    load.adopt_existing(history_before=DAYS[0])
+    return load.lake.root
+
+
+def copy_of(lake_root):
+    root = tempfile.mkdtemp(prefix="bazaar-lake-") + "/lake"
+    shutil.copytree(lake_root, root)
+    return root
 
 
 @pytest.fixture(scope="module")
-def range_load(spark, sf001):
-    load = fresh(spark, sf001, DAYS[0])
+def range_load(spark, sf001, started):
+    load = DailyLoad(spark, sf001, copy_of(started))
     load.run(DAYS[0], DAYS[-1])
     return load
 
 
-def test_range_equals_days_in_turn(spark, sf001, range_load):
-    daily = fresh(spark, sf001, DAYS[0])
+def test_range_equals_days_in_turn(spark, sf001, started, range_load):
+    daily = DailyLoad(spark, sf001, copy_of(started))
     for d in DAYS:
         daily.run(d)
     assert snapshot(daily, DAYS) == snapshot(range_load, DAYS)
@@ -55,27 +65,52 @@ def test_rerun_changes_nothing(spark, sf001, range_load):
 
 
 class Interrupted(DailyLoad):
-    """Stops after the raw orders of the range were replaced."""
-
-    def land_rates(self, *args, **kwargs):
-        raise RuntimeError("stopped for the test")
-
-
-def test_restart_after_interruption(spark, sf001, range_load):
-    root = tempfile.mkdtemp(prefix="bazaar-lake-")
-    first = Interrupted(spark, sf001, root)
-    first.adopt_existing(history_before=DAYS[0])
-    with pytest.raises(RuntimeError):
-        first.run(DAYS[0], DAYS[-1])
-    resumed = DailyLoad(spark, sf001, root)
-    out = resumed.run(DAYS[0], DAYS[-1])
-    assert snapshot(resumed, DAYS) == snapshot(range_load, DAYS)
-    assert out.groupBy("order_item_key").count().where("count > 1").count() == 0
-
-
-def test_day_touches_only_its_date(spark, sf001, range_load):
+    """Records one step, does the work of the next one and then stops for the test."""
+
+    recorded = None
+
+    def run(self, *days):
+        note = self.lake.note
+
+        def stopping(day, step="done"):
+            if self.recorded:
+                raise RuntimeError("stopped for the test")
+            note(day, step)
+            self.recorded = (day, step)
+
+        self.lake.note = stopping
+        return super().run(*days)
+
+
+def test_restart_after_every_step(spark, sf001, started, range_load):
+    root, recorded = copy_of(started), []
+    while True:
+        load = Interrupted(spark, sf001, root)
+        try:
+            load.run(DAYS[0], DAYS[-1])
+            break
+        except RuntimeError:
+            recorded.append(load.recorded)
+    days = [day for day, step in recorded if step == "done"]
+    assert days == DAYS[:-1] and len(recorded) == len(set(recorded)) > 15
+    assert snapshot(load, DAYS) == snapshot(range_load, DAYS)
+
+
+def test_a_shorter_range_after_a_stop_publishes_its_last_day(spark, sf001, started):
+    stopped, straight = copy_of(started), DailyLoad(spark, sf001, copy_of(started))
+    for _ in range(5):  # the first of two days is done, but for what only a last day has
+        with pytest.raises(RuntimeError):
+            Interrupted(spark, sf001, stopped).run(DAYS[0], DAYS[1])
+    shorter = DailyLoad(spark, sf001, stopped)
+    assert shorter.lake.noted(DAYS[0]) and not shorter.lake.exists("dim_customer")
+    shorter.run(DAYS[0])
+    straight.run(DAYS[0])
+    assert snapshot(shorter, DAYS[:1]) == snapshot(straight, DAYS[:1])
+
+
+def test_day_touches_only_its_date(spark, started, range_load):
     fact = range_load.lake.read(FACT)
-    before = fresh(spark, sf001, DAYS[0]).lake.read(FACT)
+    before = Lake(spark, started).read(FACT)
     outside = ~F.col("order_date").isin(DAYS)
     cols = [c for c in gold.FACT_COLUMNS]
     assert sorted(map(repr, fact.where(outside).select(*cols).collect())) == \

@@ -88,7 +88,7 @@ def signatures(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 kept = n - (4 * n + 4) // 5 + 1 if n else 0
                 if kept < n:
                     rank = (counts.value[own >> np.uint64(64 - COUNTER_BITS)].astype(np.uint64) << np.uint64(32)) | (own & np.uint64(2**32 - 1))
-                    own = own[np.argpartition(rank, kept - 1)[:kept]]
+                    own = own[np.argsort(rank, kind="stable")[:kept]]  # equal ranks stay in the order of their hashes, for all documents alike
                 tokens.append(own.view(np.int64))
             flat = np.concatenate([np.zeros(0, np.int64), *tokens])
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, tokens)]).astype(np.int32), pa.array(flat))
@@ -231,8 +231,9 @@ def near_copies(docs: DataFrame, folder: str) -> DataFrame:
     # A link needs 4/9 of both sizes in common, of which 4/5 of the larger set may lie beyond the tokens.
     low, high = F.greatest("least", F.col("n") * 0.8), F.least("most", F.col("n") * 1.25)
     needed = F.least(*((F.col("n") + m) * (4 / 9) - F.greatest(F.col("n"), m) * 0.8 for m in (low, high)))
-    opened = stored(overlap.where(F.col("overlap") >= needed - 1).select("doc_id", "n", "group"), "opened")
-    meetings = stored(searches(opened, grouped.select("doc_id", "n", "group").distinct()), "meetings")
+    opened = stored(overlap.where(F.col("overlap") >= needed - 1e-6).select("doc_id", "n", "group"), "opened")
+    members = stored(grouped.select("doc_id", "n", "group").distinct(), "members")
+    meetings = stored(searches(opened, members), "meetings")
     more = stored(found_links(meetings, docs), "more_links")
 
     components = connected_components(more.union(groups)).select(F.col("node").alias("first_id"), "component")

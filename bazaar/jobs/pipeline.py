@@ -104,30 +104,25 @@ def land_listed_files(spark: SparkSession, specs: Iterable[FileSpec], ds, lake_r
     return landed_profile(lake, specs)
 
 
+def _clean_file(spark, tables_dir, ds, name, source, clean, columns) -> DataFrame:
+    load = _load(spark, tables_dir, f"silver-{name}")
+    ds = ds or load.tables.last_extract_date
+    rows = land_extract(load.tables.raw(source), columns[0], ds, str(uuid.uuid4()), local_now(), f"{source}/{ds}")
+    load.lake.replace(f"raw_{name}", rows)
+    return load.clean_file(name, clean, columns[1])
+
+
 def silver_customers_table(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
-    """Replace the clean customer table with day ds's clean customers, stamped with
-    the run time and the raw ingest time."""
-    t = RetailTables(spark, tables_dir)
-    ds = ds or t.last_extract_date
-    lake = Lake(spark, new_work_dir(spark, "silver-customers"))
-    run_ts = dt.datetime.now(dt.timezone.utc)
-    raw_at = local_now()
-    rows = t.silver_customers(ds)
-    lake.replace("silver_customers", stamped(rows, "_ingested_silver", run_ts)
-                 .withColumn("bronze_ingested_at", wall_clock(raw_at)))
-    return lake.read("silver_customers").select(*silver.CUSTOMER_COLUMNS)
+    """Land day ds's customer file and replace the clean customer table with its clean rows,
+    stamped with the run time and the time of landing."""
+    columns = silver.CUSTOMER_FILE_COLUMNS, silver.CUSTOMER_COLUMNS
+    return _clean_file(spark, tables_dir, ds, "customers", "customer_extracts", silver.silver_customers, columns)
 
 
 def silver_products_table(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
-    """Replace the clean product table with day ds's clean products, stamped with run and raw ingest times."""
-    t = RetailTables(spark, tables_dir)
-    ds = ds or t.last_extract_date
-    lake = Lake(spark, new_work_dir(spark, "silver-products"))
-    run_ts = dt.datetime.now(dt.timezone.utc)
-    rows = t.silver_products(ds)
-    lake.replace("silver_products", stamped(rows, "_ingested_silver", run_ts)
-                 .withColumn("bronze_ingested_at", wall_clock(local_now())))
-    return lake.read("silver_products").select(*silver.PRODUCT_COLUMNS)
+    """Land day ds's product file and replace the clean product table with its clean rows, stamped likewise."""
+    columns = silver.PRODUCT_FILE_COLUMNS, silver.PRODUCT_COLUMNS
+    return _clean_file(spark, tables_dir, ds, "products", "product_extracts", silver.silver_products, columns)
 
 
 def silver_orders_all_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,6 +46,42 @@ def check_accepted_values(fact: DataFrame, col: str = "order_status", values=ACC
     )
 
 
+def day_violations(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """What the six fact checks find on each order date: check_name, the violating value and the
+    number of rows or keys. Every date has a row, named `rows`, also if it passes.
+
+    A key fixes the order time, so equal keys always share their date and dates can be checked apart."""
+    count = F.count(F.lit(1)).alias("failures")
+
+    def found(rows: DataFrame, name: str, value: str | None = None) -> DataFrame:
+        text = F.col(value).cast("string") if value else F.lit(None).cast("string")
+        return rows.groupBy("order_date", text.alias("value")).agg(count).select("order_date", F.lit(name).alias("check_name"), "value", "failures")
+
+    keys = fact.where(F.col("order_item_key").isNotNull()).groupBy("order_date", "order_item_key").agg(F.count(F.lit(1)).alias("copies"))
+    parents = dim_customer.select("customer_id").distinct()
+    parts = [
+        found(fact, "rows"),
+        found(keys.where("copies > 1"), "unique_order_item_key"),
+        *(found(fact.where(F.col(c).isNull()), f"not_null_{c}") for c in NOT_NULL_COLUMNS),
+        found(fact.where(F.col("customer_id").isNotNull()).join(parents, "customer_id", "left_anti"), "relationships_customer_id", "customer_id"),
+        found(fact.where(F.col("order_status").isNotNull() & ~F.col("order_status").isin(*ACCEPTED_STATUSES)), "accepted_values_order_status", "order_status"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def report_of(violations: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """One failure count per check from the violations of all dates. Customers that came into the
+    dimension after their date was checked no longer count."""
+    names = ["unique_order_item_key", *(f"not_null_{c}" for c in NOT_NULL_COLUMNS), "relationships_customer_id", "accepted_values_order_status"]
+    known = dim_customer.select(F.lit("relationships_customer_id").alias("check_name"), F.col("customer_id").alias("value")).distinct()
+    rows = violations.where("check_name <> 'rows'").join(known, ["check_name", "value"], "left_anti")
+    counted = rows.groupBy("check_name").agg(F.sum("failures").alias("rows"), F.count_distinct("value").alias("values"))
+    failures = F.when(F.col("check_name") == "accepted_values_order_status", F.col("values")).otherwise(F.col("rows"))
+    return violations.sparkSession.createDataFrame([(n,) for n in names], "check_name string").join(counted, "check_name", "left").select(
+        "check_name", F.coalesce(failures, F.lit(0)).cast("long").alias("failures")).withColumn(
+        "status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+
+
 def check_report(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """The six fact checks, one failure count per check, from one pass of
     aggregates over the fact plus the key and relationship checks."""

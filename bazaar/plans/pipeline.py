@@ -42,6 +42,7 @@ class LandingSpec:
 
 
 RATES_TABLE = "raw_rates"
+VIOLATIONS = "fact_violations"
 SOURCES = {"csv": ("customer_extracts", "product_extracts"), "json": ("order_exports",)}
 DEFAULT_SPECS = (
     LandingSpec("csv", "customer_extracts", "raw_customers"),
@@ -200,7 +201,8 @@ class DailyLoad:
             ("snapshots", lambda: self._add_snapshots(day), True),
             ("dimensions", self._publish_dimensions, last),
             ("fact", lambda: self._publish_fact(day), True),
-            ("checked", self._check, last),
+            ("violations", lambda: self._find_violations([day]), last or self.lake.exists("dim_customer")),
+            ("checked", self._report_checks, last),
         ]
         for name, step, due in steps:
             if due and not self.lake.noted(day, name):
@@ -216,13 +218,16 @@ class DailyLoad:
         return silver.silver_orders(self.lake.read_days(RAW_ORDERS, days).drop(DAY))
 
     def _clean_files(self) -> None:
-        lake, run_ts = self.lake, dt.datetime.now(dt.timezone.utc)
-        for name, clean, columns in (("customers", silver.silver_customers, silver.CUSTOMER_COLUMNS),
-                                     ("products", silver.silver_products, silver.PRODUCT_COLUMNS)):
-            raw = lake.read(f"raw_{name}")
-            landed_at = wall_clock(raw.select(F.max("_ingested_at")).first()[0])
-            lake.replace(f"silver_{name}", stamped(clean(raw, by=()).select(*columns), "_ingested_silver", run_ts).withColumn(
-                "bronze_ingested_at", landed_at))
+        self.clean_file("customers", silver.silver_customers, silver.CUSTOMER_COLUMNS)
+        self.clean_file("products", silver.silver_products, silver.PRODUCT_COLUMNS)
+
+    def clean_file(self, name: str, clean, columns) -> DataFrame:
+        """Replace a clean table by what its raw table gives, stamped with the time of this run and
+        that at which the raw file was landed."""
+        raw = self.lake.read(f"raw_{name}")
+        rows = stamped(clean(raw, by=()).select(*columns), "_ingested_silver", dt.datetime.now(dt.timezone.utc))
+        self.lake.replace(f"silver_{name}", rows.withColumn("bronze_ingested_at", wall_clock(raw.select(F.max("_ingested_at")).first()[0])))
+        return self.lake.read(f"silver_{name}").select(*columns)
 
     def _clean_day(self, *days) -> None:
         clean = stamped(self._clean_orders(days), "_ingested_silver", dt.datetime.now(dt.timezone.utc))
@@ -243,9 +248,16 @@ class DailyLoad:
         fact = gold.fact_order_items(self._clean_orders(days), self.lake.read(RATES_TABLE))
         self.lake.upsert_days(FACT, stamped(fact, "_ingested_gold", dt.datetime.now(dt.timezone.utc)), "order_item_key", days)
 
-    def _check(self) -> None:
+    def _find_violations(self, days) -> None:
+        """Check the fact rows of `days`, and of all others that no check has seen."""
+        lake = self.lake
+        unseen = set(lake.stored_days(FACT)) - set(lake.stored_days(VIOLATIONS))
+        fact = lake.read_days(FACT, sorted(unseen.union(days)), undated=True)
+        lake.replace_days(VIOLATIONS, checks.day_violations(fact, lake.read("dim_customer")))
+
+    def _report_checks(self) -> None:
         """A failing check is reported; the fact stays published."""
-        self.lake.replace("check_report", checks.check_report(self.lake.read(FACT), self.lake.read("dim_customer")))
+        self.lake.replace("check_report", checks.report_of(self.lake.read(VIOLATIONS), self.lake.read("dim_customer")))
 
     def reload(self, days, exports: DataFrame) -> DataFrame:
         """Run the order steps of finished days again from `exports`; other days stay
@@ -255,5 +267,7 @@ class DailyLoad:
         lake.replace_days(RAW_ORDERS, with_order_date(export_rows_of_days(exports, days, str(uuid.uuid4()), local_now())))
         self._clean_day(*days)
         self._publish_fact(*days)
+        self._find_violations(days)
+        self._report_checks()
         return lake.read_days(FACT, days).join(known.withColumn("_known", F.lit(True)), "order_item_key", "left").withColumn(
             "added", F.col("_known").isNull()).drop("_known")

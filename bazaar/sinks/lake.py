@@ -155,10 +155,17 @@ class Lake:
                     self._put(f"{folder}/{name}")
                     self._touch(f"{folder}/_done")
 
-    def read_days(self, name: str, days) -> DataFrame | None:
+    def stored_days(self, name: str) -> list[str]:
+        """The order days for which a table has a folder."""
+        days = (c.split("=")[1] for c in self._days(self.path(name), DAY))
+        return [d for d in days if d[:1].isdigit()]
+
+    def read_days(self, name: str, days, undated: bool = False) -> DataFrame | None:
+        """The rows of the given order days, and those without a day if `undated`."""
         if not self.exists(name):
             return None
-        return self.read(name).where(F.col(DAY).isin([F.lit(d).cast("date") for d in days]))
+        wanted = F.col(DAY).isin([F.lit(d).cast("date") for d in days])
+        return self.read(name).where(wanted | F.col(DAY).isNull() if undated else wanted)
 
     def upsert_days(self, name: str, batch: DataFrame, key: str, days) -> None:
         """Keyed delete-and-insert scoped to `days`: rows of those days whose key is

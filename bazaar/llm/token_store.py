@@ -1,8 +1,9 @@
 """A compressed store of token ids: documents in doc_id order, coded in blocks.
 
-A store is a folder with two Parquet tables, so any file system that Spark writes
+A store is a folder with three Parquet tables, so any file system that Spark writes
 to can hold it and a failed task leaves nothing behind:
 
+* `tokens`: the ids of each document as the tokenizer gave them, from which the blocks are made;
 * `symbols`: each token id with its count over all documents, the shared frequency table;
 * `blocks`: runs of whole documents, each coded on its own (see `rans`) with its
   documents' lengths, checkpoints and a crc32 of its ids. `part` and `block` give the order.
@@ -39,29 +40,30 @@ def _unsqueeze(data: bytes) -> np.ndarray:
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
-    """doc_id and its squeezed ids, `end_id` last; a null text counts as empty."""
+    """doc_id and its squeezed ids, `end_id` last; a null text counts as empty. Each task
+    adds one row without ids, whose `uses` says how often it wrote id 0, 1 and so on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer)
+        uses = np.zeros(max(encoder.vocabulary_size, end_id + 1), np.int64)
         for batch in batches:
             ids, counts = encoder.encode_ended(batch.column(1), end_id)
+            uses += np.bincount(ids, minlength=len(uses))
             squeezed = [_squeeze(x) for x in np.split(ids, np.cumsum(counts)[:-1])] if len(counts) else []
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(squeezed, pa.binary())], ["doc_id", "ids"])
+            none = pa.nulls(len(batch), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(squeezed, pa.binary()), none], names)
+        last = [pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([uses], pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(last, names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids binary")
+    names = ["doc_id", "ids", "uses"]
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(run, "doc_id long, ids binary, uses array<long>")
 
 
 def _symbol_counts(tokens: DataFrame) -> DataFrame:
-    def run(batches):
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            counts = np.bincount(np.concatenate([np.zeros(0, "<u4"), *map(_unsqueeze, batch.column(0).to_pylist())]))
-            total = np.pad(total, (0, max(0, len(counts) - len(total))))
-            total[: len(counts)] += counts
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
-
-    return tokens.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    """Each id that occurs, with its count over all documents."""
+    uses = tokens.where("uses IS NOT NULL").select(F.posexplode("uses").alias("id", "n")).where("n > 0")
+    return uses.groupBy(F.col("id").cast("long").alias("id")).agg(F.sum("n").alias("n"))
 
 
 def frequency_table(spark: SparkSession, path: str) -> rans.FrequencyTable:
@@ -105,7 +107,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             yield coded()
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = tokens.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+    ordered = tokens.where("ids IS NOT NULL").select("doc_id", "ids").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(run, BLOCK_SCHEMA).write.option("compression", "none").parquet(f"{path}/blocks")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,18 @@ class PieceEncoder:
         self._index: dict[str, int] = {}
         self._ids = np.zeros(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
+        self._uses = np.zeros(0, np.int64)
+
+    def _keep_common(self) -> None:
+        """Forget the pieces that came up in one slice only, or all if too many would stay."""
+        kept = np.flatnonzero(self._uses > 1)
+        if len(kept) > REMEMBERED // 2:
+            return self._forget()
+        pieces, counts = list(self._index), np.diff(self._ends)
+        self._ids = self._ids[np.repeat(self._uses > 1, counts)]
+        self._ends = np.concatenate([[0], np.cumsum(counts[kept])])
+        self._index = {pieces[i]: n for n, i in enumerate(kept.tolist())}
+        self._uses = np.ones(len(kept), np.int64)
 
     def _raw(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -56,15 +68,20 @@ class PieceEncoder:
 
     def _look_up(self, pieces: list[str]) -> np.ndarray:
         if len(self._index) > REMEMBERED:
-            self._forget()
+            self._keep_common()
         index = self._index
-        new = [p for p in pieces if p not in index]
-        if new:
+        found = np.fromiter(map(index.get, pieces, repeat(-1)), np.int64, len(pieces))
+        unknown = np.flatnonzero(found < 0)
+        if len(unknown):
+            new = [pieces[i] for i in unknown.tolist()]
             ids, counts = self._raw(new)
+            found[unknown] = np.arange(len(index), len(index) + len(new))
             index.update(zip(new, range(len(index), len(index) + len(new))))
             self._ids = np.concatenate([self._ids, ids])
             self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
-        return np.fromiter(map(index.__getitem__, pieces), np.int64, len(pieces))
+            self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int64)])
+        self._uses[found] += 1  # the pieces of a slice are distinct
+        return found
 
     def _encode_pieces(self, texts: pa.Array, cuts: dict[str, str]) -> tuple[np.ndarray, np.ndarray]:
         for mark, cut in cuts.items():
@@ -74,10 +91,8 @@ class PieceEncoder:
         pieces = parts.values.slice(bounds[0], bounds[-1] - bounds[0]).dictionary_encode()
         bounds -= bounds[0]
         entry = self._look_up(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
-        starts = self._ends[entry]
-        counts = self._ends[entry + 1] - starts
-        before = np.concatenate([[0], np.cumsum(counts)])
-        ids = self._ids[np.repeat((starts - before[:-1]).astype(np.int32), counts) + np.arange(before[-1], dtype=np.int32)]
+        before = np.concatenate([[0], np.cumsum(np.diff(self._ends)[entry])])
+        ids = pa.LargeListArray.from_arrays(self._ends, self._ids).take(pa.array(entry)).flatten().to_numpy()
         return ids, before[bounds[1:]] - before[bounds[:-1]]
 
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -164,13 +164,13 @@ class Lake:
         """The rows of the given order days, and those without a day if `undated`."""
         if not self.exists(name):
             return None
-        wanted = F.col(DAY).isin([F.lit(d).cast("date") for d in days])
+        wanted = F.col(DAY).isin([F.lit(d).cast("date") for d in days if d is not None])
         return self.read(name).where(wanted | F.col(DAY).isNull() if undated else wanted)
 
     def upsert_days(self, name: str, batch: DataFrame, key: str, days) -> None:
         """Keyed delete-and-insert scoped to `days`: rows of those days whose key is
         in the batch are replaced by the batch; the days' other rows survive."""
-        old = self.read_days(name, days)
+        old = self.read_days(name, days, undated=None in days)
         if old is not None:
             kept = old.select(*batch.columns).join(batch.select(key), key, "left_anti")
             batch = kept.unionByName(batch)
@@ -184,7 +184,7 @@ class Lake:
         never rewrites existing files, and replaying a batch appends nothing."""
         self.recover()
         batch = materialize(batch)
-        existing = self.read_days(name, days)
+        existing = self.read_days(name, days, undated=None in days)
         new = batch if existing is None else batch.join(existing.select(key), key, "left_anti")
         new = materialize(new)
         if self.exists(name):

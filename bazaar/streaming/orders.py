@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bazaar.functions.cleaning import day_text
 from bazaar.functions.money import line_value, revenue_sum
 from bazaar.plans import gold, profiling, silver
-from bazaar.session import is_folder
+from bazaar.session import is_folder, materialize
 from bazaar.sinks.lake import DAY, FACT, SILVER_ORDERS, Lake
 from bazaar.sources import exports as X
 
@@ -65,17 +65,45 @@ def _touched_days(batch: DataFrame) -> list:
     return [r[0] for r in batch.select(DAY).distinct().collect()]
 
 
-def upsert_clean_items(lake: Lake, items: DataFrame) -> list:
-    """Clean raw items (no day filter) and upsert them by key; returns the days they
-    belong to. A key fixes every clean column, so the upsert only appends
-    keys the table does not hold yet."""
-    batch = silver.silver_orders(items)
+def _upsert(lake: Lake, table: str, batch: DataFrame) -> list:
+    """Upsert items by key; returns the days they belong to. A key fixes every column of
+    an item but one: a missing and a blank status share a key, and the blank one stays,
+    whichever comes first. All other known keys are left as they are stored."""
+    batch = materialize(batch)
     days = _touched_days(batch)
-    if days:
-        lake.insert_new_keys(SILVER_ORDERS, batch, "order_item_key", days)
+    if not days:
+        return days
+    blank = batch.where("order_status = ''")
+    stored = None if blank.isEmpty() else lake.read_days(table, days, undated=None in days)
+    if stored is not None:
+        missing = stored.where("order_status IS NULL").select("order_item_key")
+        mended = materialize(blank.join(missing, "order_item_key", "left_semi"))
+        if not mended.isEmpty():
+            lake.upsert_days(table, mended, "order_item_key", _touched_days(mended))
+    lake.insert_new_keys(table, batch, "order_item_key", days)
     return days
 
 
+def upsert_clean_items(lake: Lake, items: DataFrame) -> list:
+    """Clean raw items (no day filter) and upsert them by key; returns the days they belong to."""
+    return _upsert(lake, SILVER_ORDERS, silver.silver_orders(items))
+
+
+def _stored(lake: Lake, table: str, empty: DataFrame) -> DataFrame:
+    """A table of the lake, or `empty` as long as no item came in."""
+    return lake.read(table).select(*empty.columns) if lake.exists(table) else empty
+
+
+def _no_items(spark: SparkSession) -> DataFrame:
+    return silver.silver_orders(spark.createDataFrame([], ORDER_LINES_SCHEMA))
+
+
+def _day_totals(fact: DataFrame) -> DataFrame:
+    return fact.groupBy(DAY).agg(
+        F.count(F.lit(1)).alias("items"), F.count_distinct("order_id").alias("orders"),
+        revenue_sum(line_value()).alias("revenue_azn"))
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -91,22 +119,19 @@ def exports_to_silver(spark: SparkSession, exports_source: FileSource, lake: Lak
     q = (export_stream(spark, exports_source).writeStream.foreachBatch(apply)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
-    return lake.read(SILVER_ORDERS).select(*silver.ORDER_COLUMNS)
+    return _stored(lake, SILVER_ORDERS, _no_items(spark))
 
 
 def order_lines_to_fact(spark: SparkSession, lines_source: FileSource, rates: DataFrame, lake: Lake, checkpoint: str,
                         ) -> DataFrame:
     """Clean, convert and upsert newly landed raw order items into the fact."""
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        fact = gold.fact_order_items(silver.silver_orders(batch), rates)
-        days = _touched_days(fact)
-        if days:
-            lake.insert_new_keys(FACT, fact, "order_item_key", days)
+        _upsert(lake, FACT, gold.fact_order_items(silver.silver_orders(batch), rates))
 
     q = (order_line_stream(spark, lines_source).writeStream.foreachBatch(apply)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
-    return lake.read(FACT).select(*gold.FACT_COLUMNS)
+    return _stored(lake, FACT, gold.fact_order_items(_no_items(spark), rates))
 
 
 def daily_revenue_from_exports(spark: SparkSession, exports_source: FileSource, rates: DataFrame, lake: Lake,
@@ -118,15 +143,13 @@ def daily_revenue_from_exports(spark: SparkSession, exports_source: FileSource,
         days = upsert_clean_items(lake, X.flatten_items(X.export_orders(batch)))
         if not days:
             return
-        stored = lake.read_days(SILVER_ORDERS, days).select(*silver.ORDER_COLUMNS)
-        lake.replace_days(DAILY_REVENUE, gold.fact_order_items(stored, rates).groupBy(DAY).agg(
-            F.count(F.lit(1)).alias("items"), F.count_distinct("order_id").alias("orders"),
-            revenue_sum(line_value()).alias("revenue_azn")))
+        stored = lake.read_days(SILVER_ORDERS, days, undated=None in days).select(*silver.ORDER_COLUMNS)
+        lake.replace_days(DAILY_REVENUE, _day_totals(gold.fact_order_items(stored, rates)))
 
     q = (export_stream(spark, exports_source).writeStream.foreachBatch(apply)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
-    return lake.read(DAILY_REVENUE).select(DAY, "items", "orders", "revenue_azn")
+    return _stored(lake, DAILY_REVENUE, _day_totals(gold.fact_order_items(_no_items(spark), rates)))
 
 
 def late_orders_from_exports(spark: SparkSession, exports_source: FileSource, out_path: str,

@@ -91,3 +91,30 @@ def test_order_line_streams_match_batch(spark, sf01):
     counts = orders.status_counts_from_lines(spark, src, f"{work}/status", f"{work}/ck2")
     want = reports.order_status_funnel(t.fact).select("order_status", "unique_orders")
     assert rows(counts) == rows(want)
+
+
+def _line(status, ts="2024-05-01 10:00:00", order="o1"):
+    return ("b", None, "s", order, "c1", ts, status, "AZN", "p1", "2", "3.50")
+
+
+@pytest.mark.parametrize("statuses", [[None, " "], [" ", None], [None, None], ["PAID", "PAID"]])
+def test_a_blank_status_stays_whichever_batch_brings_it(spark, sf001, statuses):
+    rates, work = RetailTables(spark, sf001).rates, tempfile.mkdtemp(prefix="bazaar-stream-")
+    lake, source = Lake(spark, f"{work}/lake"), FileSource(f"{work}/inbox", "*.parquet")
+    lines = []
+    for n, status in enumerate(statuses):
+        lines += [_line(status), _line("PAID", order=f"o{n + 2}")]
+        spark.createDataFrame(lines[-2:], orders.ORDER_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/inbox")
+        fact = orders.order_lines_to_fact(spark, source, rates, lake, f"{work}/ck")
+    whole = spark.createDataFrame(lines, orders.ORDER_LINES_SCHEMA)
+    assert rows(fact) == rows(gold.fact_order_items(silver.silver_orders(whole), rates))
+
+
+def test_streams_without_any_row_give_empty_tables(spark, sf001):
+    t, work = RetailTables(spark, sf001), tempfile.mkdtemp(prefix="bazaar-stream-")
+    t.order_exports.limit(0).write.parquet(f"{work}/exports")
+    t.order_lines.limit(0).write.parquet(f"{work}/lines")
+    lake, exports, lines = Lake(spark, f"{work}/lake"), FileSource(f"{work}/exports"), FileSource(f"{work}/lines")
+    assert orders.exports_to_silver(spark, exports, lake, f"{work}/a").columns == list(silver.ORDER_COLUMNS)
+    assert orders.order_lines_to_fact(spark, lines, t.rates, lake, f"{work}/b").collect() == []
+    assert orders.daily_revenue_from_exports(spark, exports, t.rates, lake, f"{work}/c").collect() == []

@@ -68,30 +68,38 @@ def _touched_days(batch: DataFrame) -> list:
 def _upsert(lake: Lake, table: str, batch: DataFrame) -> list:
     """Upsert items by key; returns the days they belong to. A key fixes every column of
     an item but one: a missing and a blank status share a key, and the blank one stays,
-    whichever comes first. All other known keys are left as they are stored."""
-    batch = materialize(batch)
-    days = _touched_days(batch)
-    if not days:
-        return days
-    blank = batch.where("order_status = ''")
-    stored = None if blank.isEmpty() else lake.read_days(table, days, undated=None in days)
-    if stored is not None:
-        missing = stored.where("order_status IS NULL").select("order_item_key")
-        mended = materialize(blank.join(missing, "order_item_key", "left_semi"))
-        if not mended.isEmpty():
-            lake.upsert_days(table, mended, "order_item_key", _touched_days(mended))
-    lake.insert_new_keys(table, batch, "order_item_key", days)
+    whichever comes first. All other known keys are left as they are stored.
+
+    `batch` has one row per key and its days together. The first batch becomes the table in one
+    write; only later ones are kept beside it until they are worked in."""
+    if not lake.exists(table):
+        lake.replace(table, batch, DAY, clustered=True)
+        return _touched_days(lake.read(table))
+    with lake.passing(batch) as rows:
+        days = _touched_days(rows)
+        if not days:
+            return days
+        blank = rows.where("order_status = ''")
+        if not blank.isEmpty():
+            missing = lake.read_days(table, days, undated=None in days).where("order_status IS NULL").select("order_item_key")
+            mended = materialize(blank.join(missing, "order_item_key", "left_semi"))
+            if not mended.isEmpty():
+                lake.upsert_days(table, mended, "order_item_key", _touched_days(mended))
+        lake.insert_new_keys(table, rows, "order_item_key", days)
     return days
 
 
 def upsert_clean_items(lake: Lake, items: DataFrame) -> list:
     """Clean raw items (no day filter) and upsert them by key; returns the days they belong to."""
-    return _upsert(lake, SILVER_ORDERS, silver.silver_orders(items))
+    return _upsert(lake, SILVER_ORDERS, silver.silver_orders(items, by_day=True))
 
 
 def _stored(lake: Lake, table: str, empty: DataFrame) -> DataFrame:
     """A table of the lake, or `empty` as long as no item came in."""
-    return lake.read(table).select(*empty.columns) if lake.exists(table) else empty
+    if not lake.exists(table):
+        return empty
+    # a table without any dated row does not tell the type of its day
+    return lake.read(table).select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in empty.schema))
 
 
 def _no_items(spark: SparkSession) -> DataFrame:
@@ -126,7 +134,7 @@ def order_lines_to_fact(spark: SparkSession, lines_source: FileSource, rates: Da
                         ) -> DataFrame:
     """Clean, convert and upsert newly landed raw order items into the fact."""
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        _upsert(lake, FACT, gold.fact_order_items(silver.silver_orders(batch), rates))
+        _upsert(lake, FACT, gold.fact_order_items(silver.silver_orders(batch, by_day=True), rates))
 
     q = (order_line_stream(spark, lines_source).writeStream.foreachBatch(apply)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -118,3 +118,17 @@ def test_streams_without_any_row_give_empty_tables(spark, sf001):
     assert orders.exports_to_silver(spark, exports, lake, f"{work}/a").columns == list(silver.ORDER_COLUMNS)
     assert orders.order_lines_to_fact(spark, lines, t.rates, lake, f"{work}/b").collect() == []
     assert orders.daily_revenue_from_exports(spark, exports, t.rates, lake, f"{work}/c").collect() == []
+
+
+def test_the_first_batch_is_stored_by_one_write_and_later_ones_leave_no_copy(spark, sf001, scratch, monkeypatch):
+    def refuse(_):
+        raise AssertionError("the batch was stored once more")
+
+    t, lake, source = RetailTables(spark, sf001), Lake(spark, f"{scratch}/lake"), FileSource(f"{scratch}/inbox", "*.parquet")
+    with monkeypatch.context() as patched:
+        patched.setattr(orders, "materialize", refuse)
+        t.order_lines.write.parquet(f"{scratch}/inbox")
+        assert rows(orders.order_lines_to_fact(spark, source, t.rates, lake, f"{scratch}/ck")) == rows(t.fact)
+    t.order_lines.limit(50).write.mode("append").parquet(f"{scratch}/inbox")
+    assert rows(orders.order_lines_to_fact(spark, source, t.rates, lake, f"{scratch}/ck")) == rows(t.fact)
+    assert os.listdir(f"{scratch}/lake/_passing") == []

@@ -138,8 +138,8 @@ def fact_order_items_all_table(spark: SparkSession, tables_dir: str) -> DataFram
     """Build the order item fact for every day and write it partitioned by order date."""
     lake = Lake(spark, new_work_dir(spark, "fact"))
     run_ts = dt.datetime.now(dt.timezone.utc)
-    fact = RetailTables(spark, tables_dir).fact
-    lake.replace(FACT, stamped(fact, "_ingested_gold", run_ts), DAY)
+    fact = RetailTables(spark, tables_dir).fact_by_day
+    lake.replace(FACT, stamped(fact, "_ingested_gold", run_ts), DAY, clustered=True)
     return lake.read(FACT).select(*gold.FACT_COLUMNS)
 
 

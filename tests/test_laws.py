@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bazaar.jobs.context import RetailTables
 from bazaar.plans import profiling, reports, silver
+from bazaar.sinks.lake import Lake
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +47,15 @@ def test_clean_keys_are_unique_and_typed(tables):
     clean = tables.silver_orders
     assert clean.groupBy("order_item_key").count().where("count > 1").count() == 0
     assert clean.where(F.col("quantity").isNull() | F.col("unit_price").isNull()).count() == 0
+
+
+def test_items_by_day_are_the_same_and_shuffled_once(spark, sf001, scratch, capsys):
+    tables = RetailTables(spark, sf001)
+    for by_day, plain in ((tables.silver_orders_by_day, tables.silver_orders), (tables.fact_by_day, tables.fact)):
+        assert by_day.exceptAll(plain).isEmpty() and plain.exceptAll(by_day).isEmpty()
+    capsys.readouterr()
+    tables.silver_orders_by_day.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    lake = Lake(spark, scratch)
+    lake.replace("items", tables.silver_orders_by_day, "order_date", clustered=True)
+    assert lake.read("items").count() == tables.silver_orders.count()

@@ -129,8 +129,8 @@ def silver_orders_all_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the clean order table for every day and write it partitioned by day."""
     lake = Lake(spark, new_work_dir(spark, "silver-orders"))
     run_ts = dt.datetime.now(dt.timezone.utc)
-    clean = RetailTables(spark, tables_dir).silver_orders
-    lake.replace(SILVER_ORDERS, stamped(clean, "_ingested_silver", run_ts), DAY)
+    clean = RetailTables(spark, tables_dir).silver_orders_by_day
+    lake.replace(SILVER_ORDERS, stamped(clean, "_ingested_silver", run_ts), DAY, clustered=True)
     return lake.read(SILVER_ORDERS).select(*silver.ORDER_COLUMNS)
 
 

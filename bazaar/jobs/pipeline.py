@@ -160,7 +160,7 @@ def silver_orders_day(spark: SparkSession, tables_dir: str, ds=None) -> DataFram
     ds = str(ds or t.last_extract_date)
     lake = Lake(spark, new_work_dir(spark, "silver-day"))
     run_ts = dt.datetime.now(dt.timezone.utc)
-    lake.replace(SILVER_ORDERS, stamped(t.silver_orders, "_ingested_silver", run_ts), DAY)
+    lake.replace(SILVER_ORDERS, stamped(t.silver_orders_by_day, "_ingested_silver", run_ts), DAY, clustered=True)
     batch = stamped(silver.silver_orders(t.order_lines, ds), "_ingested_silver", run_ts)
     lake.upsert_days(SILVER_ORDERS, batch, "order_item_key", [ds])
     stored = lake.read_days(SILVER_ORDERS, [ds])

@@ -174,7 +174,7 @@ def fact_order_items_day(spark: SparkSession, tables_dir: str, ds=None) -> DataF
     ds = str(ds or t.last_extract_date)
     lake = Lake(spark, new_work_dir(spark, "fact-day"))
     run_ts = dt.datetime.now(dt.timezone.utc)
-    lake.replace(FACT, stamped(t.fact, "_ingested_gold", run_ts), DAY)
+    lake.replace(FACT, stamped(t.fact_by_day, "_ingested_gold", run_ts), DAY, clustered=True)
     batch = stamped(gold.fact_order_items(silver.silver_orders(t.order_lines, ds), t.rates), "_ingested_gold", run_ts)
     lake.upsert_days(FACT, batch, "order_item_key", [ds])
     stored = lake.read_days(FACT, [ds])

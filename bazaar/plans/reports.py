@@ -142,18 +142,20 @@ def revenue_rollup(wide: DataFrame) -> DataFrame:
     """Revenue at four levels: month x category x country, month x category,
     month, and a grand total; `level` tells a rolled-up NULL from a NULL value.
 
-    Items are first reduced to one row per (month, category, country, order),
-    so the grouping-sets expansion copies orders rather than items."""
-    per_order = wide.groupBy(month_of("order_ts").alias("order_month"), "category", "country_code",
-                             "order_id").agg(F.sum(line_value()).alias("_rev"))
-    rolled = per_order.rollup("order_month", "category", "country_code").agg(
-        F.sum("_rev").cast(REVENUE).alias("revenue_azn"),
-        F.count_distinct("order_id").alias("orders"),
-        F.grouping_id().alias("_g"),
-    )
+    An order counts once at each level, in the first of its groups there. With these marks
+    the finest groups hold all counts, so only they are rolled up and no order is copied per level."""
+    levels = ["order_month", "category", "country_code"]
+    per_order = wide.groupBy("order_id", month_of("order_ts").alias("order_month"), *levels[1:]).agg(F.sum(line_value()).alias("_rev"))
+    first = {n: F.row_number().over(Window.partitionBy("order_id", *levels[:n]).orderBy(*levels[n:])) == 1 for n in range(3)}
+    counted = {n: F.count_if(F.col(f"_first{n}") & F.col("order_id").isNotNull()).alias(f"_orders{n}") for n in range(3)}
+    finest = per_order.withColumns({f"_first{n}": c for n, c in first.items()}).groupBy(*levels).agg(
+        F.sum("_rev").alias("_rev"), F.count("order_id").alias("_orders3"), *counted.values())
+    rolled = finest.rollup(*levels).agg(
+        F.sum("_rev").cast(REVENUE).alias("revenue_azn"), *(F.sum(f"_orders{n}").alias(f"_orders{n}") for n in range(4)),
+        F.grouping_id().alias("_g"))
     level = F.when(F.col("_g") == 0, 0).when(F.col("_g") == 1, 1).when(F.col("_g") == 3, 2).otherwise(3)
-    return rolled.select(level.cast("int").alias("level"), "order_month", "category", "country_code",
-                         "revenue_azn", "orders")
+    orders = F.element_at(F.array(*(f"_orders{n}" for n in (3, 2, 1, 0))), F.col("level") + 1)
+    return rolled.withColumn("level", level.cast("int")).select("level", *levels, "revenue_azn", orders.alias("orders"))
 
 
 def top_products_monthly(fact: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFrame:

@@ -42,3 +42,13 @@ def test_current_attributes_come_without_a_shuffle(star):
     assert not shuffles(wide)
     assert {r.order_item_key: (r.country_code, r.category) for r in wide.collect()} == {
         "k1": ("TR", "Home"), "k2": ("TR", "Office"), "k3": ("TR", "Home"), "k4": ("AZ", "Home"), "k5": ("AZ", None), "k6": ("AZ", "Home")}
+
+
+def test_an_order_is_not_copied_for_each_level(star):
+    rolled = reports.revenue_rollup(gold.fact_with_current_dims(*star))
+    assert not [x for x in shuffles(rolled) if "order_id" in x]
+    month = dt.date(2026, 1, 1)
+    assert {tuple(r)[:4]: (r.revenue_azn and float(r.revenue_azn), r.orders) for r in rolled.collect()} == {
+        (0, month, "Home", "TR"): (2.0, 2), (0, month, "Office", "TR"): (5.0, 1), (0, month, "Home", "AZ"): (10.0, 1), (0, month, None, "AZ"): (1.0, 1),
+        (1, month, "Home", None): (12.0, 3), (1, month, "Office", None): (5.0, 1), (1, month, None, None): (1.0, 1),
+        (2, month, None, None): (18.0, 3), (3, None, None, None): (18.0, 3)}

@@ -44,6 +44,17 @@ def test_current_attributes_come_without_a_shuffle(star):
         "k1": ("TR", "Home"), "k2": ("TR", "Office"), "k3": ("TR", "Home"), "k4": ("AZ", "Home"), "k5": ("AZ", None), "k6": ("AZ", "Home")}
 
 
+def test_attributes_of_the_order_time_come_without_a_shuffle_of_items(star, monkeypatch):
+    wide = gold.fact_with_dims_as_of(*star)
+    assert not [x for x in shuffles(wide) if "order_date" in x or "_day" in x or "order_id" in x]
+    found = sorted(map(str, wide.select(*gold.WIDE_COLUMNS).collect()))
+    assert {r.order_item_key: (r.country_code, r.category) for r in wide.collect()} == {
+        "k1": ("AZ", "Home"), "k2": ("AZ", None), "k3": ("AZ", "Home"), "k4": ("AZ", "Home"), "k5": ("AZ", None), "k6": ("AZ", "Home")}
+    for most in (2, 0):  # one dimension, then both are too large for memory
+        monkeypatch.setattr(gold, "MAX_BROADCAST_ROWS", most)
+        assert sorted(map(str, gold.fact_with_dims_as_of(*star).select(*gold.WIDE_COLUMNS).collect())) == found
+
+
 def test_an_order_is_not_copied_for_each_level(star):
     rolled = reports.revenue_rollup(gold.fact_with_current_dims(*star))
     assert not [x for x in shuffles(rolled) if "order_id" in x]

@@ -55,6 +55,13 @@ def test_attributes_of_the_order_time_come_without_a_shuffle_of_items(star, monk
         assert sorted(map(str, gold.fact_with_dims_as_of(*star).select(*gold.WIDE_COLUMNS).collect())) == found
 
 
+def test_unknown_products_are_found_without_a_shuffle_of_known_ones(star):
+    fact, _, products = star
+    found = checks.check_relationship(fact, "product_id", products, "product_id")
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("P9", 1, 1)]
+
+
 def test_an_order_is_not_copied_for_each_level(star):
     rolled = reports.revenue_rollup(gold.fact_with_current_dims(*star))
     assert not [x for x in shuffles(rolled) if "order_id" in x]

@@ -70,3 +70,10 @@ def test_an_order_is_not_copied_for_each_level(star):
         (0, month, "Home", "TR"): (2.0, 2), (0, month, "Office", "TR"): (5.0, 1), (0, month, "Home", "AZ"): (10.0, 1), (0, month, None, "AZ"): (1.0, 1),
         (1, month, "Home", None): (12.0, 3), (1, month, "Office", None): (5.0, 1), (1, month, None, None): (1.0, 1),
         (2, month, None, None): (18.0, 3), (3, None, None, None): (18.0, 3)}
+
+
+def test_monthly_revenue_deals_out_no_items(star):
+    monthly = reports.monthly_revenue(gold.fact_with_current_dims(*star))
+    assert not [x for x in shuffles(monthly) if "order_id" in x]
+    assert {(r.category, r.country_code): (float(r.total_revenue_azn), r.total_orders) for r in monthly.collect()} == {
+        ("Home", "TR"): (2.0, 2), ("Office", "TR"): (5.0, 1), ("Home", "AZ"): (10.0, 1), (None, "AZ"): (1.0, 1)}

@@ -77,3 +77,10 @@ def test_monthly_revenue_deals_out_no_items(star):
     assert not [x for x in shuffles(monthly) if "order_id" in x]
     assert {(r.category, r.country_code): (float(r.total_revenue_azn), r.total_orders) for r in monthly.collect()} == {
         ("Home", "TR"): (2.0, 2), ("Office", "TR"): (5.0, 1), ("Home", "AZ"): (10.0, 1), (None, "AZ"): (1.0, 1)}
+
+
+def test_monthly_revenue_as_of_the_order_deals_out_no_items(star):
+    monthly = reports.monthly_revenue(gold.fact_with_dims_as_of(*star))
+    assert not [x for x in shuffles(monthly) if "order_id" in x]
+    assert {(r.category, r.country_code): (float(r.total_revenue_azn), r.total_orders) for r in monthly.collect()} == {
+        ("Home", "AZ"): (12.0, 3), (None, "AZ"): (6.0, 2)}

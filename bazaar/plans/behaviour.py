@@ -42,12 +42,12 @@ def signup_cohort_retention(fact: DataFrame, customers: DataFrame) -> DataFrame:
 def rfm_base(fact: DataFrame) -> DataFrame:
     """Per buying customer: recency in days to the day after the last order day,
     distinct orders and AZN spend (0 when nothing was priced)."""
-    ref = fact.agg(F.date_add(F.max("order_date"), 1)).scalar()
-    per = fact.groupBy("customer_id").agg(
+    per = materialize(fact.groupBy("customer_id").agg(
         F.max("order_date").alias("_last"),
         F.count_distinct("order_id").alias("frequency"),
         F.sum(line_value()).alias("_m"),
-    )
+    ))  # read again for the last order day, so that the fact is worked out once
+    ref = per.agg(F.date_add(F.max("_last"), 1)).scalar()
     return per.select(
         "customer_id",
         F.datediff(ref, F.col("_last")).cast("int").alias("recency_days"),

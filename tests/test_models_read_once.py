@@ -21,6 +21,13 @@ def counted(spark):
         "'AZN' currency_code", "timestamp_ntz'2026-01-03 10:00:00' order_ts", "date'2026-01-03' order_date"), seen, len(rows)
 
 
+def test_the_customer_base(counted):
+    fact, seen, rows = counted
+    base = behaviour.rfm_base(fact)
+    assert base.count() == 90 and {r.recency_days for r in base.collect()} == {1}
+    assert seen.value == rows
+
+
 def test_the_segment_classifier(spark, counted):
     fact, seen, rows = counted
     customers = spark.createDataFrame([(f"C{i}", learning.SEGMENTS[i // 30]) for i in range(90)], "customer_id string, customer_segment string")

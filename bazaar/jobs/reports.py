@@ -16,7 +16,7 @@ def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_revenue_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue by the category and country valid when each order was placed."""
-    return reports.monthly_revenue(RetailTables(spark, tables_dir).fact_as_of)
+    return reports.monthly_revenue(RetailTables(spark, tables_dir).revenue_as_of)
 
 
 def category_country_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.operators.joins import broadcast_if_within
+from bazaar.session import materialize
 
 ACCEPTED_STATUSES = ("CREATED", "PAID", "SHIPPED", "DELIVERED", "CANCELLED", "REFUNDED", "RETRYED")
 NOT_NULL_COLUMNS = ("order_item_key", "order_id", "customer_id")
@@ -49,6 +50,15 @@ def check_accepted_values(fact: DataFrame, col: str = "order_status", values=ACC
     )
 
 
+def repeatable_keys(fact: DataFrame) -> DataFrame:
+    """Date and key of the rows whose key may occur more than once: 40 bits of its hash do. Only these short
+    hashes are shuffled for all rows, since keys hardly compress."""
+    keys = fact.where(F.col("order_item_key").isNotNull()).select(
+        "order_date", "order_item_key", F.shiftrightunsigned(F.xxhash64("order_item_key"), 24).alias("_hash"))
+    repeated = materialize(keys.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_hash"))
+    return keys.join(broadcast_if_within(repeated), "_hash", "left_semi").drop("_hash")
+
+
 def day_violations(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """What the six fact checks find on each order date: check_name, the violating value and the
     number of rows or keys. Every date has a row, named `rows`, also if it passes.
@@ -60,7 +70,7 @@ def day_violations(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
         text = F.col(value).cast("string") if value else F.lit(None).cast("string")
         return rows.groupBy("order_date", text.alias("value")).agg(count).select("order_date", F.lit(name).alias("check_name"), "value", "failures")
 
-    keys = fact.where(F.col("order_item_key").isNotNull()).groupBy("order_date", "order_item_key").agg(F.count(F.lit(1)).alias("copies"))
+    keys = repeatable_keys(fact).groupBy("order_date", "order_item_key").agg(F.count(F.lit(1)).alias("copies"))
     parents = broadcast_if_within(dim_customer.select("customer_id"))
     parts = [
         found(fact, "rows"),

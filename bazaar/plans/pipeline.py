@@ -136,12 +136,12 @@ class DailyLoad:
             return
         t, lake = self.tables, self.lake
         run_ts = dt.datetime.now(dt.timezone.utc)
-        lake.replace(RAW_ORDERS, with_order_date(t.order_lines), DAY)
+        lake.replace_as_stored(RAW_ORDERS, with_order_date(t.order_lines))
         raw = lake.read(RAW_ORDERS)
-        clean = silver.silver_orders(raw.drop(DAY), by_day=True)
+        clean = silver.silver_orders(raw.drop(DAY), by_day=True, count=raw.count())
         lake.replace(SILVER_ORDERS, stamped(clean, "_ingested_silver", run_ts), DAY, clustered=True)
         fact = gold.fact_order_items(lake.read(SILVER_ORDERS).select(*silver.ORDER_COLUMNS), t.rates)
-        lake.replace(FACT, stamped(fact, "_ingested_gold", run_ts), DAY, clustered=True)
+        lake.replace_as_stored(FACT, stamped(fact, "_ingested_gold", run_ts))
         before = F.col("extract_date") < F.lit(str(history_before)).cast("date")
         self.customer_log.add(t.silver_customers_by_day.where(before))
         self.product_log.add(t.silver_products_by_day.where(before))
@@ -215,7 +215,8 @@ class DailyLoad:
             self._land(spec, [day], str(uuid.uuid4()), local_now())
 
     def _clean_orders(self, days) -> DataFrame:
-        return silver.silver_orders(self.lake.read_days(RAW_ORDERS, days).drop(DAY))
+        lines = self.lake.read_days(RAW_ORDERS, days).drop(DAY)
+        return silver.silver_orders(lines, count=lines.count())
 
     def _clean_files(self) -> None:
         self.clean_file("customers", silver.silver_customers, silver.CUSTOMER_COLUMNS)

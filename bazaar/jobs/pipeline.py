@@ -217,9 +217,10 @@ def lake_daily_reports(spark: SparkSession, tables_dir: str, start="2026-01-01",
     A day's report is written once, so later runs leave it as it is."""
     load = DailyLoad(spark, tables_dir, lake_root or new_work_dir(spark, "daily-reports"))
     lake, name = load.lake, "monthly_revenue_reports"
-    for day in days_between(start, end):
-        if day in lake.versions(name):
-            continue
+    days = [day for day in days_between(start, end) if day not in lake.versions(name)]
+    if days:
+        load.read_ahead(days)
+    for day in days:
         load.run(day)
         wide = gold.fact_with_current_dims(lake.read(FACT), lake.read("dim_customer"), lake.read("dim_product"))
         lake.write_version(name, day, reports.monthly_revenue(wide))

@@ -123,6 +123,7 @@ class DailyLoad:
         self.tables = tables if isinstance(tables, RetailTables) else RetailTables(spark, tables)
         self.lake = Lake(spark, lake_root)
         self.lake.recover()
+        self._days_ahead = frozenset()
         self.customer_log = HistoryLog(self.lake, "snap_customers", "customer_id", history.CUSTOMER_CHECKED)
         self.product_log = HistoryLog(self.lake, "snap_products", "product_id", history.PRODUCT_CHECKED)
 
@@ -183,12 +184,19 @@ class DailyLoad:
         published = self.lake.last_noted("checked") >= days[-1]  # else the last day's own tables are still missing
         pending = [d for d in days if not (self.lake.noted(d) and (published or d != days[-1]))]
         if pending:
-            batch_id, at = str(uuid.uuid4()), local_now()
-            orders = materialize(with_order_date(export_rows_of_days(self.tables.order_exports, pending, batch_id, at)))
+            orders = self._orders_ahead if self._days_ahead.issuperset(pending) else self._exported(pending)
             for day in pending:
                 self._run_day(day, orders, last=day == pending[-1])
         return self.lake.read_days(FACT, days)
 
+    def read_ahead(self, days) -> None:
+        """Read the export files once for all runs of `days` that follow."""
+        self._orders_ahead, self._days_ahead = self._exported(days), frozenset(days)
+
+    def _exported(self, days) -> DataFrame:
+        rows = export_rows_of_days(self.tables.order_exports, days, str(uuid.uuid4()), local_now())
+        return materialize(with_order_date(rows))
+
     def _run_day(self, day: str, orders: DataFrame, last: bool) -> None:
         """The steps of a day that the journal does not hold yet, in order."""
         day_orders = orders.where(F.col(DAY) == F.lit(day).cast("date"))
